@@ -1,12 +1,20 @@
 """Scores, decisions and serving answers computed from two class logits.
 
-All of these are JVM expressions: no Python runs per row.
+All of these are JVM expressions except the two-class softmax, which runs as
+an Arrow-batched numpy UDF: the JVM's ``exp`` (fdlibm) differs from the C
+library's by one unit in the last place for a few percent of inputs, and since
+thresholds are the *distinct* scores, a one-ulp difference changes which scores
+count as equal.  numpy's ``exp`` agrees with the C library used by other
+engines, so curves and calibrated thresholds are reproducible across them.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Class names shown in a serving answer, in class order (0 healthy, 1 bleached).
 CLASS_NAMES = ("Healthy Coral", "Bleached Coral")
@@ -27,13 +35,20 @@ def usable_logits(logit_healthy: Column, logit_bleached: Column) -> Column:
             & ~F.isnan(logit_healthy) & ~F.isnan(logit_bleached))
 
 
+@F.pandas_udf(T.DoubleType())
+def _sigmoid_of_difference(high: pd.Series, low: pd.Series) -> pd.Series:
+    with np.errstate(over="ignore", invalid="ignore"):
+        diff = low.to_numpy(dtype="float64") - high.to_numpy(dtype="float64")
+        return pd.Series(1.0 / (1.0 + np.exp(diff)), index=high.index)
+
+
 def sigmoid_of_difference(high: Column, low: Column) -> Column:
     """``1 / (1 + exp(low - high))``: softmax probability of ``high`` among two.
 
     ``exp`` of a large positive difference is +Infinity, giving exactly 0; of a
     large negative one 0, giving exactly 1.  Equal logits give exactly 0.5.
     """
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(low - high))
+    return _sigmoid_of_difference(high, low)
 
 
 def bleached_score(logit_healthy: Column, logit_bleached: Column) -> Column:

@@ -14,14 +14,16 @@ TABLES = ("ocean_readings", "coral_images", "scoring_requests", "scored_samples"
           "training_history", "fusion_params")
 
 
-def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
+def duckdb_frame(sql: str, data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(v):
@@ -56,19 +58,10 @@ def _norm(v):
     return v
 
 
-def _rows(df: pd.DataFrame, columns):
-    out = []
-    for rec in df[list(columns)].itertuples(index=False, name=None):
-        vals = []
-        for v in rec:
-            if v is pd.NaT:
-                v = None
-            elif not isinstance(v, (list, tuple, np.ndarray, dict)) and pd.isna(v) and not (
-                    isinstance(v, float) and math.isnan(v)):
-                v = None
-            vals.append(_norm(v))
-        out.append(tuple(vals))
-    return out
+def _rows(result, columns):
+    names, records = result
+    idx = [names.index(c) for c in columns]
+    return [tuple(_norm(rec[i]) for i in idx) for rec in records]
 
 
 def spark_rows(df, columns):
