@@ -94,11 +94,11 @@ m AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precis
 curve AS (SELECT *, 2 * precision * recall / (precision + recall + 1e-8) AS f1 FROM m)
 """
 
-_CURVE_SELECT = """
+CURVE_SELECT_SQL = """
 SELECT run_id, threshold, tp::BIGINT AS tp, fp::BIGINT AS fp, precision, recall, f1 FROM curve
 """
 
-_EVALUATE_CTE = PRECISION_RECALL_CURVE_SQL + """,
+EVALUATION_CTE_SQL = PRECISION_RECALL_CURVE_SQL + """,
 best AS (SELECT DISTINCT ON (run_id) * FROM curve ORDER BY run_id, f1 DESC, threshold ASC),
 rep AS (SELECT run_id, (n_pos + n_neg)::BIGINT AS n, threshold, f1,
                (n_neg - fp)::BIGINT AS tn, fp::BIGINT AS fp, (n_pos - tp)::BIGINT AS fn,
@@ -110,16 +110,16 @@ report AS (SELECT run_id, n, threshold, f1, tn, fp, fn, tp,
                   precision_1, recall_1 FROM rep)
 """
 
-EVALUATE_CLASSIFIER_SQL = _EVALUATE_CTE + "SELECT * FROM report"
+EVALUATE_CLASSIFIER_SQL = EVALUATION_CTE_SQL + "SELECT * FROM report"
 
-CONFUSION_CELLS_SQL = _EVALUATE_CTE + """
+CONFUSION_CELLS_SQL = EVALUATION_CTE_SQL + """
 SELECT run_id, 0 AS true_label, 0 AS predicted_label, tn AS n FROM report
 UNION ALL SELECT run_id, 0, 1, fp FROM report
 UNION ALL SELECT run_id, 1, 0, fn FROM report
 UNION ALL SELECT run_id, 1, 1, tp FROM report
 """
 
-CLASSIFICATION_REPORT_SQL = _EVALUATE_CTE + """,
+CLASSIFICATION_REPORT_SQL = EVALUATION_CTE_SQL + """,
 k AS (SELECT *, tn + fp AS s0, tp + fn AS s1,
              CASE WHEN precision_0 + recall_0 = 0 THEN 0.0
                   ELSE 2 * precision_0 * recall_0 / (precision_0 + recall_0) END AS f0,

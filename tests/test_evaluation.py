@@ -11,7 +11,7 @@ CASES = [
     (jobs.weighted_cross_entropy_by_run, jobs.WEIGHTED_CROSS_ENTROPY_SQL),
     (jobs.epoch_loss_by_batch, jobs.EPOCH_LOSS_BY_BATCH_SQL),
     (jobs.f1_at_default_threshold, jobs.F1_AT_DEFAULT_THRESHOLD_SQL),
-    (jobs.precision_recall_curve, jobs.PRECISION_RECALL_CURVE_SQL + jobs._CURVE_SELECT),
+    (jobs.precision_recall_curve, jobs.PRECISION_RECALL_CURVE_SQL + jobs.CURVE_SELECT_SQL),
     (jobs.evaluate_classifier, jobs.EVALUATE_CLASSIFIER_SQL),
     (jobs.classification_report, jobs.CLASSIFICATION_REPORT_SQL),
     (jobs.confusion_matrix_cells, jobs.CONFUSION_CELLS_SQL),
