@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reefline.session import ensure_workers_import
+
 # Class names shown in a serving answer, in class order (0 healthy, 1 bleached).
 CLASS_NAMES = ("Healthy Coral", "Bleached Coral")
 # Class names used in evaluation reports, in class order.
@@ -48,6 +50,7 @@ def sigmoid_of_difference(high: Column, low: Column) -> Column:
     ``exp`` of a large positive difference is +Infinity, giving exactly 0; of a
     large negative one 0, giving exactly 1.  Equal logits give exactly 0.5.
     """
+    ensure_workers_import()
     return _sigmoid_of_difference(high, low)
 
 

@@ -56,3 +56,27 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_workers_import() -> None:
+    """Let Python workers import this package when it is not installed there.
+
+    On a cluster the package is installed on the executors or shipped with
+    ``--py-files``.  When it is only on the driver's path (a local session
+    started from a checkout), add that folder to the ``PYTHONPATH`` that the
+    session gives the Python workers it starts for UDF and Arrow stages.
+    """
+    import os
+
+    from pyspark import SparkContext
+
+    import reefline
+
+    sc = SparkContext._active_spark_context
+    if sc is None:
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(reefline.__file__)))
+    current = sc.environment.get("PYTHONPATH", "")
+    parts = [p for p in current.split(os.pathsep) if p]
+    if root not in parts:
+        sc.environment["PYTHONPATH"] = os.pathsep.join(parts + [root])
