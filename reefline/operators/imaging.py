@@ -25,6 +25,8 @@ EMBEDDING_SIZE = 128
 
 def raw_to_rgb(height: int, width: int, channels: int, data: bytes) -> np.ndarray:
     """Row-major interleaved 1, 3 or 4 channel bytes -> RGB (gray replicated, alpha dropped)."""
+    if height == 0 or width == 0:
+        return np.zeros((1, 1, 3), dtype=np.uint8)
     arr = np.frombuffer(data, dtype=np.uint8).reshape(height, width, channels)
     if channels == 1:
         return np.repeat(arr, 3, axis=2)
