@@ -122,3 +122,52 @@ def parse_observation_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_reading_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reef site: delivered, distinct, clean, quarantined and bleached readings."""
     return ops.site_quality(read_table(spark, data_dir, "ocean_readings"))
+
+
+def merge_load(load: DataFrame, table_dir: str) -> None:
+    """Merge one load of raw readings into the clean and quarantine tables.
+
+    Insert-only upsert keyed by reading_id: readings already in either table
+    are left as they are, new valid readings are appended to ``clean`` and
+    new rejects to ``quarantine``.  Merging the same load again adds nothing.
+    """
+    spark = load.sparkSession
+    from reefline.streaming.readings import CLEAN_SCHEMA, QUARANTINE_SCHEMA
+    from reefline.streaming.sinks import path_exists
+    clean_path, quarantine_path = f"{table_dir}/clean", f"{table_dir}/quarantine"
+    known = None
+    for path, schema in ((clean_path, CLEAN_SCHEMA), (quarantine_path, QUARANTINE_SCHEMA)):
+        if path_exists(spark, path):
+            keys = spark.read.schema(schema).parquet(path).select("reading_id")
+            known = keys if known is None else known.unionByName(keys)
+    classified = ops.classify_readings(ops.distinct_readings(load))
+    if known is not None:
+        classified = classified.join(known, "reading_id", "left_anti")
+    new = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ops.clean_rows(new).write.mode("append").parquet(clean_path)
+        ops.quarantine_rows(new).write.mode("append").parquet(quarantine_path)
+    finally:
+        new.unpersist()
+
+
+def merge_clean_readings(spark: SparkSession, data_dir: str, n_loads: int = 4) -> DataFrame:
+    """Merge the readings log into the clean table in successive loads.
+
+    Loads are contiguous ranges of ``loaded_at`` years (at most ``n_loads``),
+    merged in time order; the last load is merged twice to show that a
+    repeated delivery changes nothing.  Returns the clean table after all loads.
+    """
+    from pyspark.sql import functions as F
+    raw = read_table(spark, data_dir, "ocean_readings")
+    table_dir = f"{new_run_dir(spark, 'merged_readings')}/tables"
+    years = sorted(r[0] for r in raw.select(F.year("loaded_at")).distinct().collect() if r[0] is not None)
+    size = max(1, -(-len(years) // n_loads))
+    ranges = [(years[i], years[min(i + size, len(years)) - 1]) for i in range(0, len(years), size)]
+    for first, last in ranges + ranges[-1:]:
+        start, end = f"{first}-01-01 00:00:00", f"{last + 1}-01-01 00:00:00"
+        load = raw.where((F.col("loaded_at") >= F.to_timestamp(F.lit(start)))
+                         & (F.col("loaded_at") < F.to_timestamp(F.lit(end))))
+        merge_load(load, table_dir)
+    from reefline.streaming.readings import CLEAN_SCHEMA
+    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{table_dir}/clean")
