@@ -3,10 +3,10 @@
 The image encoder is frozen (its embeddings are computed once), so the trained
 part is a class-weighted logistic head over ``[image embedding, scaled sensor
 features]``.  Each epoch is one distributed pass over the cached training
-table: a grouped aggregation returns the Train loss, accuracy and gradient
-(MLlib's ``Summarizer`` sums the per-row gradient vectors with map-side
-combining) and the Val loss; only those few numbers reach the driver, which
-applies an AdamW step.  Early stopping keeps the epoch with the strictly
+table: every task sums its rows' weighted loss, gradient and accuracy counts
+with numpy and returns one small row per split, so only those partial sums
+(tasks x dimensions numbers) reach the driver, which adds them and applies an
+AdamW step.  Early stopping keeps the epoch with the strictly
 lowest Val loss and stops after ``patience`` epochs without improvement.
 """
 
@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -23,8 +24,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reefline.operators.features import RAW_FEATURES, weight_column
+from reefline.session import ensure_workers_import
 
 
 @dataclass
@@ -57,6 +60,66 @@ def _standardize(x: Column, mean: np.ndarray, std: np.ndarray) -> Column:
     return F.zip_with(F.zip_with(x, m, lambda a, b: a - b), s, lambda a, b: a / b)
 
 
+_PARTIAL_SCHEMA = T.StructType([
+    T.StructField("is_train", T.BooleanType()), T.StructField("w_sum", T.DoubleType()),
+    T.StructField("loss_sum", T.DoubleType()), T.StructField("g", T.ArrayType(T.DoubleType())),
+    T.StructField("g_b", T.DoubleType()), T.StructField("correct", T.LongType()),
+    T.StructField("n", T.LongType()),
+])
+
+
+def _partial_sums(batches, w: np.ndarray, b: float):
+    """Per task: weighted loss, gradient, accuracy counts of Train and Val rows."""
+    acc = {}
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["xs"]])
+        y = pdf["y"].to_numpy(dtype=np.float64)
+        wt = pdf["wt"].to_numpy(dtype=np.float64)
+        z = x @ w + b
+        p = 1.0 / (1.0 + np.exp(-z))
+        nll = np.maximum(z, 0.0) - y * z + np.log1p(np.exp(-np.abs(z)))
+        r = wt * (p - y)
+        correct = (z > 0).astype(np.float64) == y
+        for flag in (True, False):
+            m = pdf["is_train"].to_numpy() == flag
+            if not m.any():
+                continue
+            cur = acc.setdefault(flag, [0.0, 0.0, np.zeros(len(w)), 0.0, 0, 0])
+            cur[0] += wt[m].sum()
+            cur[1] += (wt[m] * nll[m]).sum()
+            cur[2] += r[m] @ x[m]
+            cur[3] += r[m].sum()
+            cur[4] += int(correct[m].sum())
+            cur[5] += int(m.sum())
+    rows = [(flag, v[0], v[1], v[2].tolist(), v[3], v[4], v[5]) for flag, v in acc.items()]
+    yield pd.DataFrame(rows, columns=_PARTIAL_SCHEMA.fieldNames())
+
+
+def _epoch_totals(prepared: DataFrame, w: np.ndarray, b: float) -> dict:
+    """One pass: per-task partial sums (numpy), combined on the driver.
+
+    Each task returns at most two rows (Train and Val) of ``dim + 6``
+    numbers, so the driver receives O(tasks x dim) values, as in a tree
+    aggregation, and never any data rows.
+    """
+    ensure_workers_import()
+    weights, bias = w.copy(), float(b)
+    partials = prepared.mapInPandas(lambda it: _partial_sums(it, weights, bias), _PARTIAL_SCHEMA)
+    out = {}
+    for row in partials.collect():
+        cur = out.setdefault(row["is_train"], {"w_sum": 0.0, "loss_sum": 0.0, "g": np.zeros(len(w)),
+                                               "g_b": 0.0, "correct": 0, "n": 0})
+        cur["w_sum"] += row["w_sum"]
+        cur["loss_sum"] += row["loss_sum"]
+        cur["g"] = cur["g"] + np.asarray(row["g"])
+        cur["g_b"] += row["g_b"]
+        cur["correct"] += row["correct"]
+        cur["n"] += row["n"]
+    return out
+
+
 def train_head(data: DataFrame, class_weights: Mapping[int, float], x_col: str = "x",
                label_col: str = "label", split_col: str = "split", max_epochs: int = 50,
                patience: int = 10, lr: float = 0.05, weight_decay: float = 1e-3) -> HeadModel:
@@ -86,16 +149,7 @@ def train_head(data: DataFrame, class_weights: Mapping[int, float], x_col: str =
     history, since_best = [], 0
     try:
         for epoch in range(1, max_epochs + 1):
-            z = _dot(F.col("xs"), w) + F.lit(b)
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-            nll = F.greatest(z, F.lit(0.0)) - F.col("y") * z + F.log1p(F.exp(-F.abs(z)))
-            r = F.col("wt") * (p - F.col("y"))
-            grad_vec = array_to_vector(F.transform(F.col("xs"), lambda v: v * r))
-            correct = F.when(z > 0, F.lit(1.0)).otherwise(F.lit(0.0)) == F.col("y")
-            rows = {row["is_train"]: row for row in prepared.groupBy("is_train").agg(
-                F.sum("wt").alias("w_sum"), F.sum(F.col("wt") * nll).alias("loss_sum"),
-                Summarizer.metrics("sum").summary(grad_vec).alias("g"), F.sum(r).alias("g_b"),
-                F.count_if(correct).alias("correct"), F.count(F.lit(1)).alias("n")).collect()}
+            rows = _epoch_totals(prepared, w, b)
             train, val = rows[True], rows.get(False)
             train_loss = train["loss_sum"] / train["w_sum"]
             val_loss = val["loss_sum"] / val["w_sum"] if val is not None else float("nan")
@@ -107,7 +161,7 @@ def train_head(data: DataFrame, class_weights: Mapping[int, float], x_col: str =
                 since_best += 1
                 if since_best >= patience:
                     break
-            g_w = np.array(train["g"]["sum"].toArray()) / train["w_sum"]
+            g_w = train["g"] / train["w_sum"]
             g_b = train["g_b"] / train["w_sum"]
             w = w * (1 - lr * weight_decay)
             m_w, v_w = beta1 * m_w + (1 - beta1) * g_w, beta2 * v_w + (1 - beta2) * g_w ** 2
