@@ -36,6 +36,23 @@ ROTATION_DEGREES = 15.0
 JITTER = 0.2
 
 
+def spread_for_python(df: DataFrame, key: str) -> DataFrame:
+    """Give a CPU-heavy Python stage at least one task per core.
+
+    Photo tables are few rows per byte, so a small table can arrive as a
+    single file split, and its decoding would run in one task.  When the input
+    has fewer partitions than the cluster's default parallelism it is
+    hash-partitioned by ``key``; a large table already has enough splits and
+    is left as it is (no extra shuffle of image bytes).
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
 # ---------------------------------------------------------------- listing
 
 def has_image_suffix(name: Column, suffixes: Sequence[str] = IMAGE_SUFFIXES) -> Column:
@@ -108,8 +125,8 @@ def decode_images(listed: DataFrame) -> DataFrame:
     ensure_workers_import()
     path = F.col("path") if "path" in listed.columns else F.lit(None).cast("string")
     label = F.col("label") if "label" in listed.columns else F.lit(None)
-    return listed.select("file_id", path.alias("path"), label.cast("int").alias("label"), "content") \
-        .mapInPandas(_decode_batches, DECODED_SCHEMA)
+    narrow = listed.select("file_id", path.alias("path"), label.cast("int").alias("label"), "content")
+    return spread_for_python(narrow, "file_id").mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
 def decoded_only(decoded: DataFrame) -> DataFrame:
@@ -155,7 +172,7 @@ def audit_files(files: DataFrame, folders: Mapping[str, int] = CLASS_FOLDERS,
     staged = files.select("file_id", "folder", early.alias("early"),
                           F.when(early.isNull(), F.col("content")).alias("content"))
     ensure_workers_import()
-    return (staged.mapInPandas(_audit_batches, AUDIT_SCHEMA)
+    return (spread_for_python(staged, "file_id").mapInPandas(_audit_batches, AUDIT_SCHEMA)
             .withColumn("used", F.col("reason") == "ok"))
 
 
@@ -265,4 +282,4 @@ def transform_images(df: DataFrame, steps: Sequence[str], output: str = "pixels"
         return _chain_batches(batches, steps, output, size, encoder, raw_input, keep)
 
     ensure_workers_import()
-    return narrow.mapInPandas(run, schema)
+    return spread_for_python(narrow, keep[0]).mapInPandas(run, schema)
