@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reefline.functions import scores as S
 from reefline.operators.ranking import dense_index, running_totals
+from reefline.session import materialize
 
 F1_EPSILON = 1e-8
 # Score-id range of one ranking bucket when numbering a run's rows by score_id.
@@ -87,26 +88,33 @@ def weighted_cross_entropy(samples: DataFrame) -> DataFrame:
     return per_run.select("run_id", "n", (weighted["num"] / weighted["den"]).alias("loss"))
 
 
-def class_weights_by_run(usable: DataFrame) -> DataFrame:
-    """Per (run, label): ``w = N / n_c`` over the run's usable rows."""
-    counts = usable.groupBy("run_id", "label").agg(F.count(F.lit(1)).alias("n_c"))
-    totals = counts.groupBy("run_id").agg(F.sum("n_c").alias("n_run"))
-    return counts.join(totals, "run_id").select(
-        "run_id", "label", (F.col("n_run") / F.col("n_c")).alias("w"))
-
-
 def epoch_loss_by_batch(samples: DataFrame, batch_size: int = 32) -> DataFrame:
-    """Per run: mean over consecutive batches (score_id order) of the weighted loss."""
+    """Per run: mean over consecutive batches (score_id order) of the weighted loss.
+
+    Rows are numbered within their run by score_id (bucketed, so a hot run is
+    ranked by many tasks) and summed per (run, batch) and class first; the
+    run's class weights ``N / n_c`` are applied to those per-batch sums, so the
+    only join is between per-batch and per-run rows.
+    """
     usable = usable_samples(samples)
     indexed = dense_index(usable, ["run_id"], ["score_id"],
                           F.floor(F.col("score_id") / F.lit(SCORE_ID_BUCKET)), "position")
     nll = S.class_nll(F.col("logit_healthy"), F.col("logit_bleached"), F.col("label"))
-    batches = (indexed.join(class_weights_by_run(usable), ["run_id", "label"])
-               .withColumn("batch", F.floor(F.col("position") / F.lit(batch_size)))
-               .groupBy("run_id", "batch")
-               .agg((F.sum(F.col("w") * nll) / F.sum("w")).alias("batch_loss")))
-    return batches.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_batches"),
-                                         F.avg("batch_loss").alias("loss"))
+    healthy = F.col("label") == 0
+    per_batch = (indexed.withColumn("batch", F.floor(F.col("position") / F.lit(batch_size)))
+                 .groupBy("run_id", "batch")
+                 .agg(F.count_if(healthy).alias("n0"), F.sum(F.when(healthy, nll)).alias("s0"),
+                      F.count_if(~healthy).alias("n1"), F.sum(F.when(~healthy, nll)).alias("s1")))
+    per_run = per_batch.groupBy("run_id").agg(F.sum("n0").alias("r0"), F.sum("n1").alias("r1"))
+    w0 = (F.col("r0") + F.col("r1")) / F.col("r0")
+    w1 = (F.col("r0") + F.col("r1")) / F.col("r1")
+    term0 = F.when(F.col("n0") > 0, w0 * F.col("s0")).otherwise(F.lit(0.0))
+    term1 = F.when(F.col("n1") > 0, w1 * F.col("s1")).otherwise(F.lit(0.0))
+    den0 = F.when(F.col("n0") > 0, w0 * F.col("n0")).otherwise(F.lit(0.0))
+    den1 = F.when(F.col("n1") > 0, w1 * F.col("n1")).otherwise(F.lit(0.0))
+    batch_loss = (term0 + term1) / (den0 + den1)
+    return (per_batch.join(per_run, "run_id")
+            .groupBy("run_id").agg(F.count(F.lit(1)).alias("n_batches"), F.avg(batch_loss).alias("loss")))
 
 
 def f1_at_threshold(scores: DataFrame, threshold: float = S.DEFAULT_THRESHOLD) -> DataFrame:
@@ -132,8 +140,8 @@ def _descending_score_bucket(score: Column) -> Column:
 def precision_recall_curve(scores: DataFrame) -> DataFrame:
     """Per run and distinct score t: tp, fp, precision, recall, F1 of ``score >= t``."""
     pos = F.col("label") == 1
-    per_score = scores.groupBy("run_id", "score").agg(
-        F.count_if(pos).alias("pos"), F.count_if(~pos).alias("neg"))
+    per_score = materialize(scores.groupBy("run_id", "score").agg(
+        F.count_if(pos).alias("pos"), F.count_if(~pos).alias("neg")))
     totals = per_score.groupBy("run_id").agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     cumulative = running_totals(per_score, ["run_id"], [F.col("score").desc()],
                                 _descending_score_bucket(F.col("score")),

@@ -80,3 +80,14 @@ def ensure_workers_import() -> None:
     parts = [p for p in current.split(os.pathsep) if p]
     if root not in parts:
         sc.environment["PYTHONPATH"] = os.pathsep.join(parts + [root])
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate aggregates that several branches of a plan
+    read, so the expensive scan and shuffle under them run once; the files
+    are reliable (not executor-local), so a lost executor does not lose them.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
