@@ -28,9 +28,12 @@ def dense_index(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
 
     ``bucket`` must be non-decreasing along ``order`` within a group, and
     ``order`` must be a total order of the group's rows (end it with a key).
+    A NULL bucket counts as -1.  The bucket column is not nullable, so the
+    optimizer adds no filter to one branch only, and both branches reuse the
+    input's last shuffle.
     """
     by = list(by)
-    b = df.withColumn(_BUCKET, bucket)
+    b = df.withColumn(_BUCKET, F.coalesce(bucket.cast("long"), F.lit(-1).cast("long")))
     counts = b.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, _BUCKET,
@@ -50,7 +53,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column | st
     ``bucket`` must be non-decreasing along ``order``; ``order`` must be total.
     """
     by = list(by)
-    b = df.withColumn(_BUCKET, bucket)
+    b = df.withColumn(_BUCKET, F.coalesce(bucket.cast("long"), F.lit(-1).cast("long")))
     totals = b.groupBy(*by, _BUCKET).agg(*[F.sum(src).alias(f"__t_{out}") for out, src in sums.items()])
     before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, _BUCKET, *[

@@ -29,11 +29,16 @@ _RAW_VALUE_COLUMNS = ("site_name", "obs_date", "sst_c", "ph", "latitude", "longi
 
 
 def distinct_readings(raw: DataFrame, with_copies: bool = False) -> DataFrame:
-    """One row per ``reading_id``; ``copies`` counts its deliveries when asked."""
-    aggs = [F.first(c).alias(c) for c in _RAW_VALUE_COLUMNS]
+    """One row per ``reading_id``; ``copies`` counts its deliveries when asked.
+
+    Deliveries of one reading are exact copies, so grouping by all value
+    columns yields one row per reading_id.  With only grouping keys (and a
+    count), the aggregation runs as a hash aggregation with map-side
+    combining; NaN values group together.
+    """
     if with_copies:
-        aggs.append(F.count(F.lit(1)).alias("copies"))
-    return raw.groupBy("reading_id").agg(*aggs)
+        return raw.groupBy("reading_id", *_RAW_VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return raw.select("reading_id", *_RAW_VALUE_COLUMNS).distinct()
 
 
 def _missing_double(c: Column) -> Column:
@@ -95,7 +100,7 @@ def quarantined_readings(raw: DataFrame) -> DataFrame:
 
 def severity_by_reading(raw: DataFrame) -> DataFrame:
     """Raw and cleaned severity of each distinct reading."""
-    return (raw.groupBy("reading_id").agg(F.first("bleaching_severity").alias("raw"))
+    return (raw.select("reading_id", F.col("bleaching_severity").alias("raw")).distinct()
             .select("reading_id", "raw", normalize_severity(F.col("raw")).alias("severity")))
 
 
@@ -109,7 +114,7 @@ def severity_label_counts(raw: DataFrame) -> DataFrame:
 def observation_months(raw: DataFrame) -> DataFrame:
     """Validity and month of each distinct reading's typed date."""
     day = observation_date(F.col("obs_date"))
-    return (raw.groupBy("reading_id").agg(F.first("obs_date").alias("obs_date"))
+    return (raw.select("reading_id", "obs_date").distinct()
             .select("reading_id", day.isNotNull().alias("valid"), F.month(day).alias("month")))
 
 

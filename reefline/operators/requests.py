@@ -20,11 +20,14 @@ VALID_CHANNELS = (1, 3, 4)
 
 
 def distinct_requests(raw: DataFrame, with_copies: bool = False) -> DataFrame:
-    """One row per request_id (repeats are exact copies); ``copies`` when asked."""
-    aggs = [F.first(c).alias(c) for c in REQUEST_VALUES]
+    """One row per request_id (repeats are exact copies); ``copies`` when asked.
+
+    Grouping by every column keeps the aggregation a map-side-combined hash
+    aggregation (no per-column ``first``).
+    """
     if with_copies:
-        aggs.append(F.count(F.lit(1)).cast("int").alias("copies"))
-    return raw.groupBy("request_id").agg(*aggs)
+        return raw.groupBy("request_id", *REQUEST_VALUES).agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    return raw.select("request_id", *REQUEST_VALUES).distinct()
 
 
 def _bad_double(c: Column) -> Column:
