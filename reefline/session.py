@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     # Image rows carry up to a few hundred KB of pixels; keep Arrow batches small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
+    # Streaming deduplication keeps every key seen; RocksDB keeps that state
+    # off the JVM heap and checkpoints it incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -62,3 +62,10 @@ def test_predictions_cover_every_request(spark, sf001):
             assert r.score is None
     explained = {r.request_id: r for r in P.explain_predictions(spark, sf001).collect()}
     assert set(explained) == {k for k, v in status.items() if v == "ready"}
+
+
+def test_missing_bundle_names_its_location(spark, tmp_path):
+    from reefline.sources.bundle import BundleNotFoundError, load_bundle
+    where = str(tmp_path / "no-such-bundle")
+    with pytest.raises(BundleNotFoundError, match="no-such-bundle"):
+        load_bundle(spark, where)
