@@ -91,3 +91,23 @@ def vector_moments(train: DataFrame, column: str) -> DataFrame:
                                                                    pop_var.alias("var"))))\
         .select(F.col("pos").cast("int").alias("dimension"), "n",
                 F.col("col.mean").alias("mean"), F.col("col.var").alias("var"))
+
+
+def apply_vector_normalization(df: DataFrame, column: str, moments: DataFrame,
+                               scale: Sequence[float] | None = None,
+                               shift: Sequence[float] | None = None) -> DataFrame:
+    """Replace an array column by ``(x - mean) / sqrt(var + 1e-5) * scale + shift``.
+
+    ``moments`` is the output of ``vector_moments`` (one row per dimension, a
+    size fixed by the model), so it is collected and applied as literals.
+    """
+    rows = sorted(moments.select("dimension", "mean", "var").collect())
+    mean = [r["mean"] for r in rows]
+    inv = [1.0 / ((r["var"] + NORM_EPSILON) ** 0.5) for r in rows]
+    scale = list(scale) if scale is not None else [1.0] * len(rows)
+    shift = list(shift) if shift is not None else [0.0] * len(rows)
+    coef = F.array(*[F.struct(F.lit(float(m)).alias("m"), F.lit(float(i * g)).alias("a"),
+                              F.lit(float(b)).alias("b")) for m, i, g, b in zip(mean, inv, scale, shift)])
+    normalized = F.zip_with(F.col(column).cast("array<double>"), coef,
+                            lambda x, c: (x - c["m"]) * c["a"] + c["b"])
+    return df.withColumn(column, normalized)

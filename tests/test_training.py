@@ -58,3 +58,14 @@ def test_feature_ranking(spark, sf001):
     assert sum(r.importance for r in ranked) == pytest.approx(1.0, abs=1e-6)
     rank = {r.feature: r.rank for r in ranked}
     assert rank["sst"] <= 2 and rank["month"] > rank["sst"] and rank["heatwave"] > rank["sst"]
+
+
+def test_fused_normalization_applies_train_moments(spark):
+    rng = np.random.default_rng(4)
+    train = rng.normal(3.0, 2.0, size=(40, 4))
+    df = spark.createDataFrame([(row.tolist(),) for row in train], "v array<double>")
+    moments = FE.vector_moments(df, "v")
+    out = np.array([r.v for r in FE.apply_vector_normalization(df, "v", moments, scale=[1, 2, 1, 1],
+                                                                shift=[0, 0, 5, 0]).collect()])
+    want = (train - train.mean(axis=0)) / np.sqrt(train.var(axis=0) + 1e-5) * [1, 2, 1, 1] + [0, 0, 5, 0]
+    assert np.allclose(out, want)
