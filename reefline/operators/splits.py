@@ -29,6 +29,17 @@ VAL_FRACTION = 0.2
 TRAIN, VAL = "Train", "Val"
 
 
+# Rows a ranking bucket should hold at most; the number of hash buckets grows
+# with the largest group so that no window task sorts more than about this many.
+ROWS_PER_BUCKET = 1 << 20
+
+
+def bucket_bits(largest_group: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Hash-bucket bits so that buckets of the largest group stay small (8 to 24 bits)."""
+    need = max(1, -(-largest_group // rows_per_bucket))
+    return min(24, max(8, math.ceil(math.log2(need)) + 4))
+
+
 class SplitError(ValueError):
     """A stratum is too small to split, or a class is missing."""
 
@@ -69,7 +80,8 @@ def stratified_split(df: DataFrame, key: str, tag: str, label_col: str = "label"
         raise SplitError(f"labels with fewer than {min_rows} rows cannot be split: {small}")
     n_val = {k: math.ceil(val_fraction * v) for k, v in counts.items()}
     hashed = df.withColumn("__h", draw_hash(seed, tag, key))
-    indexed = dense_index(hashed, [label_col], ["__h", key], hash_bucket(F.col("__h")), "__idx")
+    bits = bucket_bits(max(counts.values(), default=0))
+    indexed = dense_index(hashed, [label_col], ["__h", key], hash_bucket(F.col("__h"), bits), "__idx")
     k = _lookup(F.col(label_col), n_val, 0)
     return (indexed
             .withColumn("split", F.when(F.col("__idx") < k, F.lit(VAL)).otherwise(F.lit(TRAIN)))
@@ -112,7 +124,8 @@ def draw_per_label(pool: DataFrame, key: str, n: int, seed: int = SEED, tag: str
     """Exactly ``n`` draws with replacement per non-empty label: (label, draw, key)."""
     counts = label_counts(pool, label_col)
     hashed = pool.withColumn("__h", draw_hash(seed, f"{tag}_order", key))
-    indexed = dense_index(hashed, [label_col], ["__h", key], hash_bucket(F.col("__h")), "__idx")
+    bits = bucket_bits(max(counts.values(), default=0))
+    indexed = dense_index(hashed, [label_col], ["__h", key], hash_bucket(F.col("__h"), bits), "__idx")
     spark = pool.sparkSession
     draws = None
     for label in sorted(counts):
@@ -127,11 +140,14 @@ def draw_per_label(pool: DataFrame, key: str, n: int, seed: int = SEED, tag: str
 
 
 def shuffle_positions(df: DataFrame, key: str, epochs: list[int], seed: int = SEED,
-                      tag: str = "shuffle") -> DataFrame:
-    """One row per (key, epoch) with a random ``position`` 0..n-1 per epoch."""
+                      tag: str = "shuffle", bits: int = 12) -> DataFrame:
+    """One row per (key, epoch) with a random ``position`` 0..n-1 per epoch.
+
+    ``bits`` sets the number of ranking buckets per epoch (see ``bucket_bits``).
+    """
     per_epoch = df.select(key, F.explode(F.array(*[F.lit(e) for e in epochs])).alias("epoch"))
     hashed = per_epoch.withColumn("__h", draw_hash(seed, tag, "epoch", key))
-    return dense_index(hashed, ["epoch"], ["__h", key], hash_bucket(F.col("__h")), "position") \
+    return dense_index(hashed, ["epoch"], ["__h", key], hash_bucket(F.col("__h"), bits), "position") \
         .drop("__h")
 
 
