@@ -100,8 +100,9 @@ def score_requests(requests: DataFrame, arrays, encoder: str | None = None) -> D
     keep = [c for c in requests.columns if c != "image"]
     embedded = I.transform_images(flat, I.EVAL_STEPS, output="embedding", keep=keep,
                                   encoder=encoder, raw_input=True)
-    with_env = N.tabular_embedding(embedded.withColumnRenamed("embedding", "image_embedding"), arrays)
-    return N.fusion_logits(with_env, arrays)
+    params = N.broadcast_params(requests.sparkSession, arrays) if isinstance(arrays, dict) else arrays
+    with_env = N.tabular_embedding(embedded.withColumnRenamed("embedding", "image_embedding"), params)
+    return N.fusion_logits(with_env, params)
 
 
 def fusion_head_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,14 +120,15 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.explain(score_requests(ready, arrays))
 
 
-def predict_requests(requests: DataFrame, arrays, encoder: str | None = None) -> DataFrame:
+def predict_requests(requests: DataFrame, arrays, encoder: str | None = None,
+                     stats: dict | None = None) -> DataFrame:
     """Serving answer for every distinct request.
 
     Ready requests get the bleaching score, a class-probability map, the
     serving status and reason codes; others keep their request status and no
     score.
     """
-    staged = Q.with_features(requests, N.env_stats(arrays))
+    staged = Q.with_features(requests, stats or N.env_stats(arrays))
     ready = staged.where(F.col("status") == Q.READY).select(
         "request_id", "received_at", "status", "features", "image", "sst_c", "ph", "marine_heatwave")
     scored = score_requests(ready, arrays, encoder)

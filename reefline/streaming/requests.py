@@ -63,9 +63,11 @@ def start_prediction_stream(spark: SparkSession, source: str, table: str, checkp
                             available_now: bool = True) -> StreamingQuery:
     """Start the stream answering each distinct request as the batch job does."""
     requests = _distinct_request_stream(spark, source, max_files_per_trigger)
+    stats = N.env_stats(arrays)
+    params = N.broadcast_params(spark, arrays)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(predict_requests(batch, arrays, encoder), table, batch_id)
+        write_batch_once(predict_requests(batch, params, encoder, stats), table, batch_id)
 
     writer = requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
