@@ -65,16 +65,26 @@ def label_counts(df: DataFrame, label_col: str = "label") -> dict[int, int]:
     return {r[0]: r[1] for r in df.groupBy(label_col).count().collect()}
 
 
+def split_sizes(counts: Mapping[int, int], val_fraction: float = VAL_FRACTION) -> dict[tuple, int]:
+    """Rows per (label, split) that ``stratified_split`` produces from label counts."""
+    sizes = {}
+    for label, n in counts.items():
+        k = math.ceil(val_fraction * n)
+        sizes[(label, VAL)], sizes[(label, TRAIN)] = k, n - k
+    return {key: v for key, v in sizes.items() if v > 0}
+
+
 def stratified_split(df: DataFrame, key: str, tag: str, label_col: str = "label",
                      val_fraction: float = VAL_FRACTION, seed: int = SEED,
-                     min_rows: int = 2) -> DataFrame:
+                     min_rows: int = 2, counts: Mapping[int, int] | None = None) -> DataFrame:
     """Add ``split`` and ``pool_index`` (0-based position within its (label, split)).
 
     Within each label, rows are ordered by ``(draw_hash(seed, tag, key), key)``;
     the first ``ceil(val_fraction * n)`` are Val.  Raises ``SplitError`` when a
-    label has fewer than ``min_rows`` rows.
+    label has fewer than ``min_rows`` rows.  ``counts`` (rows per label) may be
+    passed when already known, saving one aggregation.
     """
-    counts = label_counts(df, label_col)
+    counts = dict(counts) if counts is not None else label_counts(df, label_col)
     small = {k: v for k, v in counts.items() if v < min_rows}
     if small:
         raise SplitError(f"labels with fewer than {min_rows} rows cannot be split: {small}")
@@ -96,19 +106,26 @@ def pool_sizes(split_df: DataFrame, label_col: str = "label") -> dict[tuple, int
 
 
 def pair_by_draw(items: DataFrame, pool: DataFrame, item_key: str, pool_key: str,
-                 tag: str = "pair", seed: int = SEED, label_col: str = "label") -> tuple[DataFrame, int]:
+                 tag: str = "pair", seed: int = SEED, label_col: str = "label",
+                 sizes: Mapping[tuple, int] | None = None,
+                 item_strata: set | None = None) -> tuple[DataFrame, int]:
     """Give each item one pool row of the same (label, split), drawn with replacement.
 
     The item draws position ``draw_hash(seed, tag, item_key) % pool_size`` and
     is equi-joined to the pool row with that ``pool_index``; the join key
     includes the position, so no (label, split) group becomes a hot key.
-    Returns the pairs and the number of items whose pool is empty.
+    Returns the pairs and the number of items whose pool is empty.  Pool
+    ``sizes`` and the items' (label, split) ``item_strata`` may be passed when
+    known; then items are counted only if some stratum has no pool.
     """
-    sizes = pool_sizes(pool, label_col)
+    sizes = dict(sizes) if sizes is not None else pool_sizes(pool, label_col)
     keys = [F.col(label_col), F.col("split")]
     size = _lookup(keys, sizes, None)
     drawn = items.withColumn("__size", size)
-    unpaired = drawn.where(F.col("__size").isNull()).count()
+    if item_strata is not None and set(item_strata) <= set(sizes):
+        unpaired = 0
+    else:
+        unpaired = drawn.where(F.col("__size").isNull()).count()
     if unpaired:
         log.warning("%d items have no pool row of their label and split", unpaired)
     positioned = (drawn.where(F.col("__size").isNotNull())

@@ -78,21 +78,24 @@ def require_classes(presence_rows) -> None:
         raise ClassPresenceError("cannot build the dataset; missing data for " + "; ".join(bad))
 
 
-def split_readings(clean: DataFrame, seed: int = S.SEED) -> DataFrame:
-    return S.stratified_split(clean, "reading_id", "split_readings", seed=seed)
+def split_readings(clean: DataFrame, seed: int = S.SEED, counts=None) -> DataFrame:
+    return S.stratified_split(clean, "reading_id", "split_readings", seed=seed, counts=counts)
 
 
-def split_images(decoded: DataFrame, seed: int = S.SEED) -> DataFrame:
-    return S.stratified_split(decoded, "file_id", "split_images", seed=seed)
+def split_images(decoded: DataFrame, seed: int = S.SEED, counts=None) -> DataFrame:
+    return S.stratified_split(decoded, "file_id", "split_images", seed=seed, counts=counts)
 
 
-def pair_images(image_split: DataFrame, reading_split: DataFrame,
-                seed: int = S.SEED) -> tuple[DataFrame, int]:
+def pair_images(image_split: DataFrame, reading_split: DataFrame, seed: int = S.SEED,
+                reading_counts=None, image_counts=None) -> tuple[DataFrame, int]:
     """Each split image with one reading of its label and split (with replacement)."""
     pool = reading_split.select("label", "split", "pool_index", "reading_id", "sst", "ph", "lat",
                                 "lon", "month", "heatwave")
     items = image_split.select("file_id", "path", "label", "split")
-    return S.pair_by_draw(items, pool, "file_id", "reading_id", tag="pair", seed=seed)
+    sizes = S.split_sizes(reading_counts) if reading_counts is not None else None
+    strata = set(S.split_sizes(image_counts)) if image_counts is not None else None
+    return S.pair_by_draw(items, pool, "file_id", "reading_id", tag="pair", seed=seed,
+                          sizes=sizes, item_strata=strata)
 
 
 def build_dataset_tables(spark: SparkSession, data_dir: str, seed: int = S.SEED,
@@ -112,12 +115,19 @@ def build_dataset_tables(spark: SparkSession, data_dir: str, seed: int = S.SEED,
     n_bad = decoded_all.where(F.col("decode_error").isNotNull()).count()
     if n_bad:
         log.warning("%d listed photos do not decode; see %s", n_bad, decoded_path)
-    require_classes(class_presence(clean, decoded).collect())
-    pairs, unpaired = pair_images(split_images(decoded, seed), split_readings(clean, seed), seed)
+    presence = class_presence(clean, decoded).collect()
+    require_classes(presence)
+    reading_counts = {r["label"]: r["n_readings"] for r in presence}
+    image_counts = {r["label"]: r["n_images"] for r in presence}
+    pairs, unpaired = pair_images(split_images(decoded, seed, image_counts),
+                                  split_readings(clean, seed, reading_counts), seed,
+                                  reading_counts, image_counts)
     whole, splits = dataset_io.write_dataset(pairs, out)
-    counts = {r["split"]: r["count"] for r in spark.read.parquet(whole).groupBy("split").count().collect()}
-    log.info("dataset: %d rows, Train %d, Val %d, %d images without a reading",
-             sum(counts.values()), counts.get(S.TRAIN, 0), counts.get(S.VAL, 0), unpaired)
+    sizes = S.split_sizes(image_counts)
+    n_val = sum(v for (_, split), v in sizes.items() if split == S.VAL)
+    n_train = sum(v for (_, split), v in sizes.items() if split == S.TRAIN)
+    log.info("dataset written to %s: %d rows, Train %d, Val %d, %d images without a reading",
+             whole, n_train + n_val - unpaired, n_train, n_val, unpaired)
     return BuildOutputs(out, clean_path, quarantine_path, decoded_path, whole, splits)
 
 
