@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reefline.operators import readings as ops
 from reefline.session import new_run_dir
+from reefline.sources.files import path_exists
 from reefline.sources.tables import read_table
 
 # Reference SQL (DuckDB dialect) of the cleaning rules, over a view named
@@ -132,11 +134,9 @@ def merge_load(load: DataFrame, table_dir: str) -> None:
     new rejects to ``quarantine``.  Merging the same load again adds nothing.
     """
     spark = load.sparkSession
-    from reefline.streaming.readings import CLEAN_SCHEMA, QUARANTINE_SCHEMA
-    from reefline.streaming.sinks import path_exists
     clean_path, quarantine_path = f"{table_dir}/clean", f"{table_dir}/quarantine"
     known = None
-    for path, schema in ((clean_path, CLEAN_SCHEMA), (quarantine_path, QUARANTINE_SCHEMA)):
+    for path, schema in ((clean_path, ops.CLEAN_SCHEMA), (quarantine_path, ops.QUARANTINE_SCHEMA)):
         if path_exists(spark, path):
             keys = spark.read.schema(schema).parquet(path).select("reading_id")
             known = keys if known is None else known.unionByName(keys)
@@ -158,7 +158,6 @@ def merge_clean_readings(spark: SparkSession, data_dir: str, n_loads: int = 4) -
     merged in time order; the last load is merged twice to show that a
     repeated delivery changes nothing.  Returns the clean table after all loads.
     """
-    from pyspark.sql import functions as F
     raw = read_table(spark, data_dir, "ocean_readings")
     table_dir = f"{new_run_dir(spark, 'merged_readings')}/tables"
     years = sorted(r[0] for r in raw.select(F.year("loaded_at")).distinct().collect() if r[0] is not None)
@@ -169,5 +168,4 @@ def merge_clean_readings(spark: SparkSession, data_dir: str, n_loads: int = 4) -
         load = raw.where((F.col("loaded_at") >= F.to_timestamp(F.lit(start)))
                          & (F.col("loaded_at") < F.to_timestamp(F.lit(end))))
         merge_load(load, table_dir)
-    from reefline.streaming.readings import CLEAN_SCHEMA
-    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{table_dir}/clean")
+    return spark.read.schema(ops.CLEAN_SCHEMA).parquet(f"{table_dir}/clean")

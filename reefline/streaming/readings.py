@@ -7,24 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reefline.operators import readings as R
+from reefline.operators.readings import CLEAN_SCHEMA, QUARANTINE_SCHEMA
 from reefline.session import new_run_dir
 from reefline.sources.tables import OCEAN_READINGS
 from reefline.streaming.sinks import read_appended, source_glob, write_batch_once
-from pyspark.sql import types as T
-
-CLEAN_SCHEMA = T.StructType([
-    T.StructField("reading_id", T.LongType()), T.StructField("site_name", T.StringType()),
-    T.StructField("obs_date", T.DateType()), T.StructField("month", T.IntegerType()),
-    T.StructField("sst", T.DoubleType()), T.StructField("ph", T.DoubleType()),
-    T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType()),
-    T.StructField("heatwave", T.IntegerType()), T.StructField("severity", T.StringType()),
-    T.StructField("label", T.IntegerType()),
-])
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("reading_id", T.LongType()), T.StructField("reason", T.StringType()),
-    T.StructField("raw_obs_date", T.StringType()),
-])
-
 
 def start_clean_readings_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                                 max_files_per_trigger: int | None = None,

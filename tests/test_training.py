@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from reefline.operators import features as FE
 from reefline.plans import dataset as D
