@@ -29,18 +29,32 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DATASET_SCHEMA.fields])
 
 
-def write_dataset(df: DataFrame, out_dir: str) -> tuple[str, str]:
+_CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+                "ignoreTrailingWhiteSpace": "false"}
+
+
+def _writer(df: DataFrame, fmt: str):
+    writer = df.write.mode("overwrite").format(fmt)
+    return writer.options(**_CSV_OPTIONS) if fmt == "csv" else writer
+
+
+def _reader(spark: SparkSession, schema: T.StructType, fmt: str):
+    reader = spark.read.schema(schema).format(fmt)
+    return reader.options(**_CSV_OPTIONS) if fmt == "csv" else reader
+
+
+def write_dataset(df: DataFrame, out_dir: str, fmt: str = "parquet") -> tuple[str, str]:
     """Write the whole dataset and, separately, one folder per split.
 
-    Both outputs replace whatever was at ``out_dir/dataset`` and
-    ``out_dir/splits`` before, so running twice leaves the content of one run.
-    Returns the two locations.
+    ``fmt`` is ``parquet`` or ``csv`` (with a header row).  Both outputs
+    replace whatever was at ``out_dir/dataset`` and ``out_dir/splits`` before,
+    so running twice leaves the content of one run.  Returns the two locations.
     """
     whole, splits = f"{out_dir}/dataset", f"{out_dir}/splits"
     rows = conform(df)
-    rows.write.mode("overwrite").parquet(whole)
-    written = rows.sparkSession.read.schema(DATASET_SCHEMA).parquet(whole)
-    written.write.mode("overwrite").partitionBy("split").parquet(splits)
+    _writer(rows, fmt).save(whole)
+    written = _reader(rows.sparkSession, DATASET_SCHEMA, fmt).load(whole)
+    _writer(written, fmt).partitionBy("split").save(splits)
     return whole, splits
 
 
@@ -48,11 +62,11 @@ def split_location(splits_dir: str, split: str) -> str:
     return f"{splits_dir}/split={split}"
 
 
-def load_split(spark: SparkSession, splits_dir: str, split: str) -> DataFrame:
+def load_split(spark: SparkSession, splits_dir: str, split: str, fmt: str = "parquet") -> DataFrame:
     """Read one saved split with the dataset's schema; fail naming a missing one."""
     location = split_location(splits_dir, split)
     try:
-        rows = spark.read.schema(SPLIT_SCHEMA).parquet(location)
+        rows = _reader(spark, SPLIT_SCHEMA, fmt).load(location)
         rows.limit(0).collect()
     except AnalysisException as err:
         raise FileNotFoundError(f"saved split {split!r} not found at {location}") from err

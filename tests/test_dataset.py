@@ -54,3 +54,11 @@ def test_class_presence_fails_naming_the_class(spark):
 def test_list_images_matches_sql(spark, sf001):
     from tests.oracle import assert_matches_sql
     assert_matches_sql(D.list_coral_images(spark, sf001), D.LIST_IMAGES_SQL, sf001)
+
+
+def test_csv_splits_round_trip(spark, built, tmp_path):
+    rows = D.read_dataset(spark, built)
+    _, splits = dataset_io.write_dataset(rows, str(tmp_path / "csv"), fmt="csv")
+    back = dataset_io.load_split(spark, splits, "Train", fmt="csv").unionByName(
+        dataset_io.load_split(spark, splits, "Val", fmt="csv"))
+    assert sorted(back.collect()) == sorted(rows.collect())
