@@ -18,10 +18,6 @@ from reefline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Sensor features scaled with Train statistics, in model-input order; the
-# heatwave flag follows them unscaled.
-SCALED_FEATURES = ("sst", "ph", "lat", "lon", "month")
-FEATURE_EPSILON = 1e-8
 CLASSES = (0, 1)
 CLASS_NAMES = {0: "healthy", 1: "bleached"}
 
