@@ -40,8 +40,8 @@ def read_image_tree(spark: SparkSession, root: str,
     """Files directly inside ``root/<folder>`` as the photo table.
 
     Listing is not recursive.  ``file_id`` is a 63-bit hash of the path, so it
-    is stable across runs.  Spark's file listing skips names that start with
-    ``_`` or ``.``.
+    is stable across runs.  Spark's file listing skips empty files and names
+    that start with ``_`` or ``.``.
     """
     frames = []
     for folder in folders:

@@ -39,3 +39,22 @@ def test_readings_csv_source(spark, tmp_path):
     assert set(clean) == {"None", "High"}
     assert clean["High"].label == 1 and clean["High"].heatwave == 1 and clean["None"].label == 0
     assert R.quarantined_readings(raw).where(F.col("reason") == "bad_date").count() == 1
+
+
+def test_audit_reasons_on_a_small_tree(spark, tmp_path):
+    d = tmp_path / "healthy_corals"
+    d.mkdir()
+    good = encode_png(np.full((3, 3, 3), 9, dtype=np.uint8))
+    (d / "ok.png").write_bytes(good)
+    (d / "cut.png").write_bytes(good[:20])  # deliberately truncated for the test
+    (d / "zero.jpeg").write_bytes(b"")
+    (d / "upper.JPG").write_bytes(good)
+    (tmp_path / "healthy_corals" / "rejected").mkdir()
+    (tmp_path / "healthy_corals" / "rejected" / "x.png").write_bytes(good)
+    tree = read_image_tree(spark, str(tmp_path), folders=("healthy_corals", "healthy_corals/rejected"))
+    got = {r.file_id: r.reason for r in I.audit_files(tree).collect()}
+    names = {r.file_id: r.file_name for r in tree.collect()}
+    # Spark's file listing leaves out empty files, so zero.jpeg is not in the tree.
+    assert {names[k]: v for k, v in got.items()} == {
+        "ok.png": "ok", "cut.png": "undecodable",
+        "upper.JPG": "bad_extension", "x.png": "not_class_folder"}

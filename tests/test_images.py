@@ -80,6 +80,7 @@ def test_pixel_steps():
 def test_image_jobs_on_tables(spark, sf001):
     from pyspark.sql import functions as F
 
+    from reefline.operators import images as I
     from reefline.plans import images as P
     audit = P.image_file_audit(spark, sf001)
     decoded = P.decode_coral_images(spark, sf001)
@@ -98,5 +99,11 @@ def test_image_jobs_on_tables(spark, sf001):
         if r.vflip:
             img = img[::-1]
         assert bytes(r.pixels) == np.ascontiguousarray(img).tobytes()
+    files = spark.read.parquet(f"{sf001}/coral_images.parquet")
+    reasons = {r.file_id: r.reason for r in audit.collect()}
+    listed = {r.file_id for r in I.list_images(files).select("file_id").collect()}
+    for r in files.select("file_id", "length").collect():
+        if r.file_id in listed and r.length == 0:
+            assert reasons[r.file_id] == "empty"
     jitter = P.color_jitter_images(spark, sf001).collect()
     assert all(0.8 <= r.brightness <= 1.2 and 0.8 <= r.contrast <= 1.2 for r in jitter)

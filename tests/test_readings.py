@@ -30,3 +30,18 @@ def test_clean_and_quarantine_partition_all_readings(spark, odd):
     assert clean.union(bad).count() == raw.select("reading_id").distinct().count()
     quality = jobs.site_reading_quality(spark, odd)
     assert quality.where(F.col("clean") + F.col("quarantined") != F.col("readings")).count() == 0
+
+
+def test_merge_is_order_free_and_idempotent(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+    from reefline.operators.readings import CLEAN_SCHEMA, clean_readings
+    from reefline.sources.tables import read_table
+    raw = read_table(spark, odd, "ocean_readings")
+    loads = [raw.where(F.col("reading_id") % 3 == k) for k in (2, 0, 1)]
+    table = str(tmp_path / "tables")
+    for load in loads + [loads[0], raw]:
+        jobs.merge_load(load, table)
+    merged = spark.read.schema(CLEAN_SCHEMA).parquet(f"{table}/clean")
+    assert sorted(merged.collect()) == sorted(clean_readings(raw).collect())
+    quarantined = spark.read.parquet(f"{table}/quarantine")
+    assert quarantined.count() == quarantined.select("reading_id").distinct().count()
