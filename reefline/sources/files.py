@@ -84,3 +84,61 @@ def read_readings_csv(spark: SparkSession, path: str, site_name: str = "unknown"
         F.when(flag.isin("true", "1", "yes"), F.lit(True))
          .when(flag.isin("false", "0", "no"), F.lit(False)).alias("marine_heatwave"),
         "bleaching_severity", F.lit(None).cast("string").alias("remarks"), "loaded_at")
+
+
+def _image_source_batches(batches):
+    """Spark's image rows (BGR or BGRA or gray, row-major) -> RGB pixel bytes."""
+    import numpy as np
+    import pandas as pd
+    for pdf in batches:
+        out = []
+        for file_id, path, folder, h, w, c, data in zip(
+                pdf["file_id"], pdf["path"], pdf["folder"], pdf["height"], pdf["width"],
+                pdf["channels"], pdf["data"]):
+            if h is None or h <= 0 or w <= 0 or data is None:
+                out.append((file_id, path, folder, None, None, None, "undecodable"))
+                continue
+            arr = np.frombuffer(data, dtype=np.uint8).reshape(h, w, c)
+            rgb = np.repeat(arr, 3, axis=2) if c == 1 else arr[:, :, 2::-1]
+            out.append((file_id, path, folder, int(h), int(w), np.ascontiguousarray(rgb).tobytes(), None))
+        yield pd.DataFrame(out, columns=["file_id", "path", "folder", "height", "width", "pixels",
+                                         "decode_error"]).astype({"height": "Int32", "width": "Int32"})
+
+
+def read_decoded_image_tree(spark: SparkSession, root: str,
+                            folders: Mapping[str, int] = CLASS_FOLDERS) -> DataFrame:
+    """Decode the photo files of ``root/<folder>`` with Spark's image source.
+
+    The image source reads every format the JVM can decode (JPEG, PNG, ...),
+    which suits camera folders of JPEG photos.  It returns BGR(A) or gray
+    pixels; they are turned into RGB here.  Output has the columns of the
+    decoded-photo table: ``file_id, path, label, height, width, pixels`` and
+    ``decode_error`` (``undecodable`` for files the source cannot read).
+    """
+    from pyspark.sql import types as T
+
+    from reefline.operators.images import folder_label, spread_for_python
+    from reefline.session import ensure_workers_import
+
+    frames = []
+    for folder in folders:
+        images = (spark.read.format("image").option("dropInvalid", "false")
+                  .load(f"{root.rstrip('/')}/{folder}")
+                  .select(F.col("image.origin").alias("path"), F.col("image.height").alias("height"),
+                          F.col("image.width").alias("width"), F.col("image.nChannels").alias("channels"),
+                          F.col("image.data").alias("data")))
+        frames.append(images.withColumn("folder", F.lit(folder)))
+    tree = frames[0]
+    for f in frames[1:]:
+        tree = tree.unionByName(f)
+    staged = tree.select(F.xxhash64("path").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("file_id"),
+                         "path", "folder", "height", "width", "channels", "data")
+    schema = T.StructType([
+        T.StructField("file_id", T.LongType()), T.StructField("path", T.StringType()),
+        T.StructField("folder", T.StringType()), T.StructField("height", T.IntegerType()),
+        T.StructField("width", T.IntegerType()), T.StructField("pixels", T.BinaryType()),
+        T.StructField("decode_error", T.StringType())])
+    ensure_workers_import()
+    decoded = spread_for_python(staged, "file_id").mapInPandas(_image_source_batches, schema)
+    return decoded.select("file_id", "path", folder_label(F.col("folder"), folders).alias("label"),
+                          "height", "width", "pixels", "decode_error")

@@ -58,3 +58,30 @@ def test_audit_reasons_on_a_small_tree(spark, tmp_path):
     assert {names[k]: v for k, v in got.items()} == {
         "ok.png": "ok", "cut.png": "undecodable",
         "upper.JPG": "bad_extension", "x.png": "not_class_folder"}
+
+
+def test_image_source_decoding_matches_png_decoder(spark, tmp_path):
+    from reefline.sources.files import read_decoded_image_tree
+    rng = np.random.default_rng(3)
+    images = {}
+    for folder in ("healthy_corals", "bleached_corals"):
+        d = tmp_path / folder
+        d.mkdir()
+        rgb = rng.integers(0, 256, size=(4, 6, 3), dtype=np.uint8)
+        gray = rng.integers(0, 256, size=(3, 5), dtype=np.uint8)
+        (d / "rgb.png").write_bytes(encode_png(rgb))
+        (d / "gray.png").write_bytes(encode_png(gray))
+        (d / "broken.png").write_bytes(b"\x89PNG\r\n\x1a\n made-up broken bytes for the test")
+        images[(folder, "rgb.png")] = rgb
+        images[(folder, "gray.png")] = np.repeat(gray[:, :, None], 3, axis=2)
+    rows = read_decoded_image_tree(spark, str(tmp_path)).collect()
+    assert len(rows) == 6
+    for r in rows:
+        folder, name = r.path.rstrip("/").split("/")[-2:]
+        if name == "broken.png":
+            assert r.decode_error == "undecodable"
+            continue
+        want = images[(folder, name)]
+        assert (r.height, r.width) == want.shape[:2]
+        assert bytes(r.pixels) == want.tobytes()
+        assert r.label == (0 if folder == "healthy_corals" else 1)
