@@ -102,9 +102,29 @@ def build_dataset_tables(spark: SparkSession, data_dir: str, seed: int = S.SEED,
     read back, which cuts the lineage before the splits and the pairing.
     """
     out = out_dir or new_run_dir(spark, "dataset")
-    clean_path, quarantine_path = write_clean_and_quarantine(
-        read_table(spark, data_dir, "ocean_readings"), out)
     decoded_path = decode_listed_images(spark, read_table(spark, data_dir, "coral_images"), out)
+    return build_from_tables(spark, read_table(spark, data_dir, "ocean_readings"), decoded_path, out, seed)
+
+
+def build_from_frames(spark: SparkSession, raw_readings: DataFrame, decoded_photos: DataFrame,
+                      out_dir: str | None = None, seed: int = S.SEED) -> BuildOutputs:
+    """Build the dataset from a raw readings table and already decoded photos.
+
+    ``decoded_photos`` has ``file_id, path, label, height, width, pixels,
+    decode_error`` (for example from ``sources.files.read_decoded_image_tree``
+    for a folder of JPEG photos); it is written once to the run folder.
+    """
+    out = out_dir or new_run_dir(spark, "dataset")
+    decoded_path = f"{out}/decoded_images"
+    decoded_photos.select("file_id", "path", "label", "height", "width", "pixels",
+                          "decode_error").write.parquet(decoded_path)
+    return build_from_tables(spark, raw_readings, decoded_path, out, seed)
+
+
+def build_from_tables(spark: SparkSession, raw_readings: DataFrame, decoded_path: str, out: str,
+                      seed: int = S.SEED) -> BuildOutputs:
+    """Shared part of the build once the decoded photos are written."""
+    clean_path, quarantine_path = write_clean_and_quarantine(raw_readings, out)
     clean = spark.read.parquet(clean_path)
     decoded_all = spark.read.parquet(decoded_path)
     decoded = I.decoded_only(decoded_all).select("file_id", "path", "label")

@@ -85,3 +85,29 @@ def test_image_source_decoding_matches_png_decoder(spark, tmp_path):
         assert (r.height, r.width) == want.shape[:2]
         assert bytes(r.pixels) == want.tobytes()
         assert r.label == (0 if folder == "healthy_corals" else 1)
+
+
+def test_build_from_readings_csv_and_photo_folders(spark, tmp_path):
+    from reefline.plans import dataset as D
+    from reefline.sources.files import read_decoded_image_tree
+    rng = np.random.default_rng(8)
+    for folder, base in (("healthy_corals", 60), ("bleached_corals", 200)):
+        d = tmp_path / "photos" / folder
+        d.mkdir(parents=True)
+        for k in range(6):
+            img = np.clip(base + rng.integers(-20, 20, size=(5, 7, 3)), 0, 255).astype(np.uint8)
+            (d / f"p{k}.png").write_bytes(encode_png(img))
+    # Made-up survey rows for the test: five healthy and five bleached readings.
+    lines = ["Date,SST (°C),pH Level,Latitude,Longitude,Marine Heatwave,Bleaching Severity"]
+    for k in range(5):
+        lines.append(f"2021-0{k + 1}-10,27.{k},8.1,-18.{k},147.{k},False,None")
+        lines.append(f"2021-0{k + 1}-11,31.{k},7.9,-17.{k},146.{k},True,High")
+    (tmp_path / "readings.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    outputs = D.build_from_frames(spark, read_readings_csv(spark, str(tmp_path / "readings.csv")),
+                                  read_decoded_image_tree(spark, str(tmp_path / "photos")),
+                                  out_dir=str(tmp_path / "run"))
+    rows = D.read_dataset(spark, outputs).collect()
+    assert len(rows) == 12
+    assert sum(r.split == "Val" for r in rows) == 2 * 2
+    clean = {r.reading_id: r.label for r in spark.read.parquet(outputs.clean_readings).collect()}
+    assert all(clean[r.reading_id] == r.label for r in rows)
