@@ -120,18 +120,14 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.explain(score_requests(ready, arrays))
 
 
-def predict_requests(requests: DataFrame, arrays, encoder: str | None = None,
-                     stats: dict | None = None) -> DataFrame:
-    """Serving answer for every distinct request.
+def answer_requests(staged: DataFrame, scored: DataFrame) -> DataFrame:
+    """Serving answers from requests with ``status`` and the scored ready ones.
 
-    Ready requests get the bleaching score, a class-probability map, the
-    serving status and reason codes; others keep their request status and no
-    score.
+    ``scored`` holds the ready requests with ``logit_healthy``,
+    ``logit_bleached`` and ``score``.  Ready requests get the score, a
+    class-probability map, the serving status and reason codes; the others
+    keep their request status and no score.
     """
-    staged = Q.with_features(requests, stats or N.env_stats(arrays))
-    ready = staged.where(F.col("status") == Q.READY).select(
-        "request_id", "received_at", "status", "features", "image", "sst_c", "ph", "marine_heatwave")
-    scored = score_requests(ready, arrays, encoder)
     score = F.col("score")
     answered = scored.select(
         "request_id", "received_at", "status", "score",
@@ -147,6 +143,18 @@ def predict_requests(requests: DataFrame, arrays, encoder: str | None = None,
     return answered.unionByName(others)
 
 
+READY_COLUMNS = ("request_id", "received_at", "status", "features", "image", "sst_c", "ph",
+                 "marine_heatwave")
+
+
+def predict_requests(requests: DataFrame, arrays, encoder: str | None = None,
+                     stats: dict | None = None) -> DataFrame:
+    """Serving answer for every distinct request, scored by the stored network."""
+    staged = Q.with_features(requests, stats or N.env_stats(arrays))
+    ready = staged.where(F.col("status") == Q.READY).select(*READY_COLUMNS)
+    return answer_requests(staged, score_requests(ready, arrays, encoder))
+
+
 def predict_bleaching_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a table of requests with probabilities and an explanation per request."""
     arrays = _network(spark, data_dir)

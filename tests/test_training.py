@@ -68,3 +68,17 @@ def test_fused_normalization_applies_train_moments(spark):
                                                                 shift=[0, 0, 5, 0]).collect()])
     want = (train - train.mean(axis=0)) / np.sqrt(train.var(axis=0) + 1e-5) * [1, 2, 1, 1] + [0, 0, 5, 0]
     assert np.allclose(out, want)
+
+
+def test_trained_head_serves_requests(spark, sf001, built):
+    from reefline.operators import requests as Q
+    from reefline.plans.scoring import validate_scoring_requests
+    from reefline.sources.tables import read_table
+    _, bundle, _ = P.train_and_save(spark, built)
+    answers = P.predict_requests_with_head(
+        Q.distinct_requests(read_table(spark, sf001, "scoring_requests")), bundle).collect()
+    status = {r.request_id: r.status for r in validate_scoring_requests(spark, sf001).collect()}
+    assert {r.request_id: r.status for r in answers} == status
+    ready = [r for r in answers if r.status == "ready"]
+    assert ready and all(0.0 <= r.score <= 1.0 for r in ready)
+    assert all((r.insight == "bleaching_warning") == (r.score > 0.5) for r in ready)
