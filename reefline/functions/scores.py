@@ -1,15 +1,20 @@
 """Scores, decisions and serving answers computed from two class logits.
 
 All of these are JVM expressions except the two-class softmax, which runs as
-an Arrow-batched numpy UDF: the JVM's ``exp`` (fdlibm) differs from the C
-library's by one unit in the last place for a few percent of inputs, and since
-thresholds are the *distinct* scores, a one-ulp difference changes which scores
-count as equal.  numpy's ``exp`` agrees with the C library used by other
-engines, so curves and calibrated thresholds are reproducible across them.
+an Arrow-batched pandas UDF calling the C library's ``exp``.  The JVM's ``exp``
+differs from the C library's by one unit in the last place for a few percent of
+inputs, and so does numpy's on CPUs where it dispatches to its own SIMD kernel
+(AVX-512).  Thresholds are the *distinct* scores, so a one-ulp difference
+changes which scores count as equal; the C library's ``exp`` (Python's
+``math.exp``) is the one other engines use, so curves and calibrated thresholds
+are reproducible across engines and across machines.
 """
 
 from __future__ import annotations
 
+import math
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -37,11 +42,27 @@ def usable_logits(logit_healthy: Column, logit_bleached: Column) -> Column:
             & ~F.isnan(logit_healthy) & ~F.isnan(logit_bleached))
 
 
+# Largest argument whose exp is finite in double precision.
+_EXP_LIMIT = math.log(sys.float_info.max)
+
+
+def c_library_exp(values: np.ndarray) -> np.ndarray:
+    """``exp`` of each value by the C library, the same on every CPU.
+
+    Arguments above the overflow limit give +Infinity; NaN stays NaN.
+    """
+    values = np.asarray(values, dtype="float64")
+    capped = np.minimum(values, _EXP_LIMIT)
+    out = np.fromiter(map(math.exp, capped.tolist()), dtype="float64", count=len(capped))
+    out[values > _EXP_LIMIT] = np.inf
+    return out
+
+
 @F.pandas_udf(T.DoubleType())
 def _sigmoid_of_difference(high: pd.Series, low: pd.Series) -> pd.Series:
-    with np.errstate(over="ignore", invalid="ignore"):
+    with np.errstate(invalid="ignore"):
         diff = low.to_numpy(dtype="float64") - high.to_numpy(dtype="float64")
-        return pd.Series(1.0 / (1.0 + np.exp(diff)), index=high.index)
+        return pd.Series(1.0 / (1.0 + c_library_exp(diff)), index=high.index)
 
 
 def sigmoid_of_difference(high: Column, low: Column) -> Column:

@@ -46,6 +46,21 @@ def test_softmax_is_stable_and_exact(spark):
     assert rows[3].p0 + rows[3].p1 == pytest.approx(1.0)
 
 
+def test_c_library_exp_matches_math_exp_everywhere():
+    import numpy as np
+    rng = np.random.default_rng(7)
+    values = np.concatenate([rng.uniform(-40, 40, 20000), [0.0, -0.0, 709.78, 709.79, 1e308,
+                                                          -1e308, np.inf, -np.inf, np.nan]])
+    got = S.c_library_exp(values)
+    for x, y in zip(values.tolist(), got.tolist()):
+        if math.isnan(x):
+            assert math.isnan(y)
+        elif x > 709.782712893384:
+            assert y == math.inf
+        else:
+            assert y == math.exp(x), x
+
+
 def test_nll_is_finite_for_large_logits(spark):
     df = spark.createDataFrame([(900.0, 100.0, 1), (900.0, 100.0, 0)], "lh double, lb double, y int")
     got = [r.n for r in df.select(S.class_nll(F.col("lh"), F.col("lb"), F.col("y")).alias("n")).collect()]
