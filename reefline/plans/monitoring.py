@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefline.functions import scores as S
+from reefline.operators import leakage as L
 from reefline.operators import metrics as M
 from reefline.operators import readings as R
+from reefline.plans import dataset as D
 from reefline.plans.readings import DISTINCT_READINGS_SQL
 from reefline.sources.tables import read_table
 
@@ -65,3 +67,20 @@ def file_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("agreement"))
     return per_file.withColumn(
         "suspect", (F.col("n_scores") >= MIN_SCORES_FOR_FLAG) & (F.col("agreement") < AGREEMENT_FLAG_BELOW))
+
+
+def dataset_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the dataset, then count per kind and split the photos and readings
+    whose content also occurs in the other split.
+
+    Ids never cross splits by construction; this checks content: identical
+    photo bytes under two file names, or one reading entered under two ids.
+    Any ``n_items_shared`` above zero means the Val score is partly measured on
+    data the model trained on.
+    """
+    outputs = D.build_dataset_tables(spark, data_dir)
+    rows = D.read_dataset(spark, outputs)
+    photos = read_table(spark, data_dir, "coral_images").select("file_id", "content")
+    clean = spark.read.parquet(outputs.clean_readings)
+    items = L.photo_items(rows, photos).unionByName(L.reading_items(rows, clean))
+    return L.leakage_summary(items)

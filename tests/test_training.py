@@ -47,7 +47,7 @@ def test_trained_head_passes_and_reloads(spark, built):
     assert accuracy >= 0.8 and 0.2 <= bleached <= 0.8
     again = {r.file_id: r.score for r in P.score_saved(spark, bundle, built, "Val").collect()}
     assert all(abs(again[r.file_id] - r.score) <= 1e-6 for r in scores)
-    history = spark.read.parquet(f"{built.run_dir}/history")
+    history = spark.read.parquet(f"{bundle.rsplit('/', 1)[0]}/history")
     assert history.count() == len(model.history)
 
 
