@@ -11,7 +11,7 @@ from reefline.operators import readings as R
 from reefline.operators import requests as Q
 from reefline.plans import scoring
 from reefline.sources.tables import read_table
-from reefline.streaming import accuracy, history, readings, requests
+from reefline.streaming import accuracy, history, quality, readings, requests
 from reefline.streaming.sinks import read_appended, read_latest
 
 
@@ -98,3 +98,13 @@ def test_request_streams_equal_batch(spark, odd, tmp_path):
         assert (streamed[k].score is None) == (r.score is None)
         if r.score is not None:
             assert streamed[k].score == pytest.approx(r.score, abs=1e-9)
+
+
+def test_site_quality_stream_equals_batch(spark, odd, tmp_path):
+    out = str(tmp_path / "out")
+    _run_in_two_halves(spark, tmp_path, odd, "ocean_readings",
+                       lambda src, cp: quality.start_site_quality_streams(
+                           spark, f"{src}/*", out, cp, max_files_per_trigger=1))
+    want = R.site_quality(read_table(spark, odd, "ocean_readings"))
+    got = quality.site_quality_table(spark, out).select(*want.columns)
+    assert sorted(got.collect()) == sorted(want.collect())
