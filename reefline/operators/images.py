@@ -37,13 +37,18 @@ JITTER = 0.2
 
 
 def spread_for_python(df: DataFrame, key: str) -> DataFrame:
-    """Give a CPU-heavy Python stage at least one task per core.
+    """Give a CPU-heavy Python stage over a file scan at least one task per core.
 
     Photo tables are few rows per byte, so a small table can arrive as a
     single file split, and its decoding would run in one task.  When the input
     has fewer partitions than the cluster's default parallelism it is
     hash-partitioned by ``key``; a large table already has enough splits and
     is left as it is (no extra shuffle of image bytes).
+
+    Call it only on a DataFrame read from files with narrow steps after the
+    scan: counting its splits is file listing only.  After a shuffle, adaptive
+    execution sizes the partitions (at least one per core unless they would be
+    tiny), and counting them would run the shuffle ahead of the query.
     """
     if df.isStreaming:
         return df
@@ -116,17 +121,19 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out).astype({"height": "Int32", "width": "Int32", "label": "Int32"})
 
 
-def decode_images(listed: DataFrame) -> DataFrame:
+def decode_images(listed: DataFrame, spread: bool = True) -> DataFrame:
     """Decode each file; ``decode_error`` is NULL when the file is a complete image.
 
     Output: ``file_id, path, label, height, width, pixels`` (RGB bytes, rows
-    top to bottom) and ``decode_error``.
+    top to bottom) and ``decode_error``.  ``spread``: ``listed`` is a file scan
+    with narrow steps only (see ``spread_for_python``); pass False after a join.
     """
     ensure_workers_import()
     path = F.col("path") if "path" in listed.columns else F.lit(None).cast("string")
     label = F.col("label") if "label" in listed.columns else F.lit(None)
     narrow = listed.select("file_id", path.alias("path"), label.cast("int").alias("label"), "content")
-    return spread_for_python(narrow, "file_id").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    staged = spread_for_python(narrow, "file_id") if spread else narrow
+    return staged.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
 def decoded_only(decoded: DataFrame) -> DataFrame:
@@ -259,7 +266,8 @@ _PARAM_COLUMNS = ("hflip", "vflip", "angle", "brightness", "contrast", "brightne
 
 def transform_images(df: DataFrame, steps: Sequence[str], output: str = "pixels",
                      keep: Sequence[str] = ("file_id",), size: int = imaging.MODEL_SIZE,
-                     encoder: str | None = None, raw_input: bool = False) -> DataFrame:
+                     encoder: str | None = None, raw_input: bool = False,
+                     spread: bool = False) -> DataFrame:
     """Run a chain of image steps as one Arrow-batched stage.
 
     ``df`` holds decoded images (``height``, ``width``, ``pixels``) or, with
@@ -268,7 +276,8 @@ def transform_images(df: DataFrame, steps: Sequence[str], output: str = "pixels"
     the chain has random steps.  ``output`` is ``pixels`` (RGB bytes),
     ``tensor`` (normalized channel-first floats) or ``embedding`` (128 values
     from ``encoder``, the grid encoder when None).  ``keep`` columns pass
-    through unchanged.
+    through unchanged.  With ``spread``, ``df`` is a file scan with narrow
+    steps only and is spread over the cores first (see ``spread_for_python``).
     """
     steps = tuple(steps)
     image_cols = ["height", "width", "channels", "data"] if raw_input else ["height", "width", "pixels"]
@@ -282,4 +291,4 @@ def transform_images(df: DataFrame, steps: Sequence[str], output: str = "pixels"
         return _chain_batches(batches, steps, output, size, encoder, raw_input, keep)
 
     ensure_workers_import()
-    return spread_for_python(narrow, keep[0]).mapInPandas(run, schema)
+    return (spread_for_python(narrow, keep[0]) if spread else narrow).mapInPandas(run, schema)

@@ -40,7 +40,13 @@ FROM fusion_params GROUP BY tensor
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "scoring_requests")
+    """The request table, spread by ``request_id`` when it has fewer splits than cores.
+
+    Deduplication by all columns is then satisfied by that partitioning, so
+    request images are shuffled at most once and their scoring runs on every
+    core.
+    """
+    return I.spread_for_python(read_table(spark, data_dir, "scoring_requests"), "request_id")
 
 
 def _network(spark: SparkSession, data_dir: str):

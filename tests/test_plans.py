@@ -28,3 +28,23 @@ def test_tabular_plans_stay_in_the_jvm(spark, sf001, job):
 def test_scans_prune_columns(spark, sf001):
     plan = _plan(readings.quarantine_ocean_readings(spark, sf001))
     assert "remarks" not in plan and "loaded_at" not in plan
+
+
+def test_request_scoring_shuffles_requests_once_and_runs_nothing_early(spark, sf001):
+    from reefline.plans import scoring
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs_run_by(build):
+        before = len(tracker.getJobIdsForGroup(None))
+        result = build()
+        return len(tracker.getJobIdsForGroup(None)) - before, result
+
+    scoring.predict_bleaching_batch(spark, sf001).count()
+    network_jobs, _ = jobs_run_by(lambda: scoring._network(spark, sf001))
+    build_jobs, df = jobs_run_by(lambda: scoring.predict_bleaching_batch(spark, sf001))
+    # Building the job reads only the network parameters; the request rows
+    # (with their images) are not touched before the query runs.
+    assert build_jobs == network_jobs
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # One request shuffle per branch of the answer (scored and not scored).
+    assert plan.count("Exchange hashpartitioning(request_id") + plan.count("Exchange hashpartitioning(image") <= 2
