@@ -107,8 +107,7 @@ def score_requests(requests: DataFrame, arrays, encoder: str | None = None) -> D
     embedded = I.transform_images(flat, I.EVAL_STEPS, output="embedding", keep=keep,
                                   encoder=encoder, raw_input=True)
     params = N.broadcast_params(requests.sparkSession, arrays) if isinstance(arrays, dict) else arrays
-    with_env = N.tabular_embedding(embedded.withColumnRenamed("embedding", "image_embedding"), params)
-    return N.fusion_logits(with_env, params)
+    return N.network_scores(embedded.withColumnRenamed("embedding", "image_embedding"), params)
 
 
 def fusion_head_scores(spark: SparkSession, data_dir: str) -> DataFrame:

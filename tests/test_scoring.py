@@ -69,3 +69,19 @@ def test_missing_bundle_names_its_location(spark, tmp_path):
     where = str(tmp_path / "no-such-bundle")
     with pytest.raises(BundleNotFoundError, match="no-such-bundle"):
         load_bundle(spark, where)
+
+
+def test_one_pass_scores_equal_the_step_by_step_chain(spark, sf001):
+    arrays = N.collect_params(read_table(spark, sf001, "fusion_params"))
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(50, 6))
+    x[0] = [1e6, -1e6, 0, 0, 0, 1]  # odd row: extreme sensor values
+    img = rng.normal(size=(50, 128)) * 3
+    df = spark.createDataFrame([(i, x[i].tolist(), img[i].tolist()) for i in range(50)],
+                               "id int, features array<double>, image_embedding array<double>")
+    chained = {r.id: r for r in N.fusion_logits(N.tabular_embedding(df, arrays), arrays).collect()}
+    fused = N.network_scores(df, arrays).collect()
+    assert len(fused) == 50
+    for r in fused:
+        c = chained[r.id]
+        assert (r.logit_healthy, r.logit_bleached, r.score) == (c.logit_healthy, c.logit_bleached, c.score)
