@@ -85,3 +85,33 @@ def test_one_pass_scores_equal_the_step_by_step_chain(spark, sf001):
     for r in fused:
         c = chained[r.id]
         assert (r.logit_healthy, r.logit_bleached, r.score) == (c.logit_healthy, c.logit_bleached, c.score)
+
+
+@pytest.mark.parametrize("name,corrupt", [
+    ("missing_cell", lambda p: p.where(~((F.col("tensor") == "mlp.3.weight") & (F.col("i") == 5)))),
+    ("missing_tensor", lambda p: p.where(F.col("tensor") != "classifier.3.bias")),
+    ("repeated_cell", lambda p: p.unionByName(p.where((F.col("tensor") == "mlp.0.bias") & (F.col("i") == 0)))),
+    ("nan_value", lambda p: p.withColumn("value", F.when((F.col("tensor") == "fusion_norm.bias") & (F.col("i") == 3),
+                                                          F.lit(float("nan"))).otherwise(F.col("value")))),
+    ("zero_variance", lambda p: p.withColumn("value", F.when(F.col("tensor") == "mlp.2.running_var",
+                                                              F.lit(0.0)).otherwise(F.col("value")))),
+    ("out_of_shape_extra", lambda p: p.unionByName(p.where(F.col("tensor") == "mlp.0.bias")
+                                                  .withColumn("i", F.col("i") + 1000))),
+])
+def test_one_pass_loading_rejects_what_the_report_rejects(spark, sf001, name, corrupt):
+    # Each case is a made-up corruption of the stored parameters.
+    broken = corrupt(read_table(spark, sf001, "fusion_params"))
+    bad = sorted(r.tensor for r in N.validate_params(broken).collect() if not r.ok)
+    if not bad:
+        N.collect_params(broken)
+        return
+    with pytest.raises(N.InvalidParametersError) as err:
+        N.collect_params(broken)
+    assert str(bad) in str(err.value)
+
+
+def test_one_pass_loading_equals_the_table(spark, sf001):
+    params = read_table(spark, sf001, "fusion_params")
+    arrays = N.collect_params(params)
+    for r in params.collect():
+        assert arrays[r.tensor][r.i, r.j] == r.value
