@@ -82,3 +82,31 @@ def test_trained_head_serves_requests(spark, sf001, built):
     ready = [r for r in answers if r.status == "ready"]
     assert ready and all(0.0 <= r.score <= 1.0 for r in ready)
     assert all((r.insight == "bleaching_warning") == (r.score > 0.5) for r in ready)
+
+
+def test_epoch_totals_match_numpy(spark):
+    from reefline.operators import training as TR
+    rng = np.random.default_rng(3)
+    n, dim = 300, 7
+    x = rng.normal(size=(n, dim))
+    x[0] = 50.0  # odd rows: a huge input and a zero-weight row
+    y = rng.integers(0, 2, n).astype(float)
+    wt = np.where(y == 1, 1.7, 0.6)
+    wt[1] = 0.0
+    train = rng.random(n) < 0.8
+    df = spark.createDataFrame(
+        [(x[i].tolist(), float(y[i]), bool(train[i]), float(wt[i])) for i in range(n)],
+        "xs array<double>, y double, is_train boolean, wt double").repartition(5)
+    w, b = rng.normal(size=dim), 0.3
+    got = TR._epoch_totals(df, w, b)
+    z = x @ w + b
+    p = 1 / (1 + np.exp(-z))
+    nll = np.maximum(z, 0) - y * z + np.log1p(np.exp(-np.abs(z)))
+    r = wt * (p - y)
+    for flag in (True, False):
+        m = train == flag
+        want = {"w_sum": wt[m].sum(), "loss_sum": (wt * nll)[m].sum(), "g_b": r[m].sum(),
+                "correct": int(((z > 0) == (y == 1))[m].sum()), "n": int(m.sum())}
+        for k, v in want.items():
+            assert got[flag][k] == pytest.approx(v, rel=1e-9, abs=1e-9), (flag, k)
+        assert got[flag]["g"] == pytest.approx(r[m] @ x[m], rel=1e-9, abs=1e-9)
