@@ -51,9 +51,47 @@ def request_status(image: Column | None = None) -> Column:
 
 
 def validate(raw: DataFrame) -> DataFrame:
-    """Per distinct request: times delivered and status."""
-    return distinct_requests(raw, with_copies=True).select(
-        "request_id", "copies", request_status().alias("status"))
+    """Per distinct request: times delivered and status.
+
+    The status is computed on each delivered row, before grouping: copies are
+    exact, so every copy has the same status, and the shuffle carries request
+    ids and statuses only, never the image bytes.
+    """
+    return (raw.select("request_id", request_status().alias("status"))
+            .groupBy("request_id", "status").agg(F.count(F.lit(1)).cast("int").alias("copies"))
+            .select("request_id", "copies", "status"))
+
+
+# A request received more than this many seconds after it was sent is late.
+LATE_AFTER_SECONDS = 60.0
+
+
+def delay_seconds() -> Column:
+    """Seconds between a request's ``sent_at`` and ``received_at``."""
+    return (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("sent_at"))) / F.lit(1e6)
+
+
+def intake_profile(raw: DataFrame, late_after: float = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per day of receipt: deliveries, distinct requests, repeats, status mix and lateness.
+
+    Like ``validate``, each row is reduced to small values first (day, status,
+    delay), so neither aggregation shuffles image bytes; both combine map-side,
+    so a request delivered many times or a busy day stays cheap.
+    """
+    per_request = (raw.select("request_id", F.to_date("received_at").alias("day"),
+                              request_status().alias("status"), delay_seconds().alias("delay"))
+                   .groupBy("request_id", "day", "status", "delay")
+                   .agg(F.count(F.lit(1)).alias("copies")))
+    status = F.col("status")
+    return per_request.groupBy("day").agg(
+        F.sum("copies").cast("bigint").alias("deliveries"),
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.col("copies") - 1).cast("bigint").alias("repeated"),
+        F.count_if(status == READY).alias("ready"),
+        F.count_if(status == MISSING_IMAGE).alias("missing_image"),
+        F.count_if(status == INVALID_INPUT).alias("invalid_input"),
+        F.count_if(F.col("delay") > F.lit(late_after)).alias("late"),
+        F.max("delay").alias("max_delay_seconds"))
 
 
 def with_features(requests: DataFrame, stats: Mapping[str, tuple[float, float]]) -> DataFrame:

@@ -9,6 +9,7 @@ from reefline.functions import scores as S
 from reefline.operators import leakage as L
 from reefline.operators import metrics as M
 from reefline.operators import readings as R
+from reefline.operators import requests as Q
 from reefline.plans import dataset as D
 from reefline.plans.readings import DISTINCT_READINGS_SQL
 from reefline.sources.tables import read_table
@@ -18,6 +19,33 @@ from reefline.sources.tables import read_table
 MIN_SCORES_FOR_FLAG = 3
 AGREEMENT_FLAG_BELOW = 0.5
 
+# Reference SQL (DuckDB dialect) of the daily request intake profile.
+REQUEST_INTAKE_PROFILE_SQL = """
+WITH r AS (
+  SELECT request_id, (received_at AT TIME ZONE 'UTC')::DATE AS day,
+         (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS delay,
+         CASE WHEN image IS NULL THEN 'missing_image'
+              WHEN coalesce(sst_c IS NULL OR isnan(sst_c) OR ph IS NULL OR isnan(ph)
+                   OR latitude IS NULL OR isnan(latitude) OR longitude IS NULL OR isnan(longitude)
+                   OR month IS NULL OR month NOT BETWEEN 1 AND 12 OR marine_heatwave IS NULL
+                   OR image.channels IS NULL OR image.channels NOT IN (1, 3, 4)
+                   OR image.data IS NULL OR image.height IS NULL OR image.width IS NULL
+                   OR octet_length(image.data) <> image.height::BIGINT * image.width * image.channels,
+                   TRUE)
+              THEN 'invalid_input' ELSE 'ready' END AS status
+  FROM scoring_requests),
+p AS (SELECT request_id, day, status, delay, count(*) AS copies FROM r
+      GROUP BY request_id, day, status, delay)
+SELECT day, sum(copies)::BIGINT AS deliveries, count(*) AS requests,
+       sum(copies - 1)::BIGINT AS repeated,
+       count(*) FILTER (WHERE status = 'ready') AS ready,
+       count(*) FILTER (WHERE status = 'missing_image') AS missing_image,
+       count(*) FILTER (WHERE status = 'invalid_input') AS invalid_input,
+       count(*) FILTER (WHERE delay > 60) AS late,
+       max(delay) AS max_delay_seconds
+FROM p GROUP BY day
+"""
+
 MONTHLY_READING_PROFILE_SQL = DISTINCT_READINGS_SQL + """
 SELECT CAST(month(obs_day) AS INTEGER) AS month, count(*) AS n_readings,
        avg(sst_c) AS mean_sst, avg(ph) AS mean_ph,
@@ -84,3 +112,13 @@ def dataset_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = spark.read.parquet(outputs.clean_readings)
     items = L.photo_items(rows, photos).unionByName(L.reading_items(rows, clean))
     return L.leakage_summary(items)
+
+
+def request_intake_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of receipt: requests delivered, repeated, their status mix and lateness.
+
+    Watches the scoring service's intake: a rise in repeated deliveries, in
+    requests without a usable image or inputs, or in requests arriving more
+    than a minute after they were sent points at a failing client or network.
+    """
+    return Q.intake_profile(read_table(spark, data_dir, "scoring_requests"))

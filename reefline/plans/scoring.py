@@ -79,7 +79,7 @@ def model_bundle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct request once: copies delivered and whether it can be scored."""
-    return Q.validate(_requests(spark, data_dir))
+    return Q.validate(read_table(spark, data_dir, "scoring_requests"))
 
 
 def ready_requests_with_features(spark: SparkSession, data_dir: str, arrays=None) -> DataFrame:

@@ -3,7 +3,8 @@ import pytest
 from reefline.plans import monitoring as jobs
 
 CASES = [(jobs.monthly_reading_profile, jobs.MONTHLY_READING_PROFILE_SQL),
-         (jobs.file_label_agreement, jobs.FILE_LABEL_AGREEMENT_SQL)]
+         (jobs.file_label_agreement, jobs.FILE_LABEL_AGREEMENT_SQL),
+         (jobs.request_intake_profile, jobs.REQUEST_INTAKE_PROFILE_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
