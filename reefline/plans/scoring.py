@@ -9,6 +9,7 @@ from reefline.functions import scores as S
 from reefline.operators import images as I
 from reefline.operators import network as N
 from reefline.operators import requests as Q
+from reefline.operators.features import scaled_features
 from reefline.session import new_run_dir
 from reefline.sources.bundle import load_bundle, save_bundle
 from reefline.sources.tables import read_table
@@ -89,11 +90,18 @@ def ready_requests_with_features(spark: SparkSession, data_dir: str, arrays=None
 
 
 def tabular_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """64-value sensor embedding of each ready request, from the stored network."""
+    """64-value sensor embedding of each ready request, from the stored network.
+
+    Readiness is decided on each delivered row (copies are exact), so only
+    the sensor columns of ready rows are deduplicated; image bytes are read
+    for the check but never shuffled.
+    """
     arrays = _network(spark, data_dir)
-    ready = ready_requests_with_features(spark, data_dir, arrays)
-    return N.tabular_embedding(ready.select("request_id", "features"), arrays) \
-        .select("request_id", "env_embedding")
+    feats = scaled_features(N.env_stats(arrays), flag="heatwave", columns=Q.REQUEST_FEATURE_COLUMNS)
+    ready = (read_table(spark, data_dir, "scoring_requests").where(Q.request_status() == Q.READY)
+             .select("request_id", *Q.REQUEST_FEATURE_COLUMNS.values()).distinct()
+             .select("request_id", feats.alias("features")))
+    return N.tabular_embedding(ready, arrays).select("request_id", "env_embedding")
 
 
 def score_requests(requests: DataFrame, arrays, encoder: str | None = None) -> DataFrame:

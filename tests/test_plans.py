@@ -52,8 +52,10 @@ def test_request_scoring_shuffles_requests_once_and_runs_nothing_early(spark, sf
 
 def test_request_reports_never_shuffle_image_bytes(spark, sf001):
     from reefline.plans import scoring
-    for job in (scoring.validate_scoring_requests, monitoring.request_intake_profile):
+    for job in (scoring.validate_scoring_requests, monitoring.request_intake_profile,
+                scoring.tabular_embedding):
         plan = _plan(job(spark, sf001))
-        assert "EvalPython" not in plan and "MapInPandas" not in plan
+        if job is not scoring.tabular_embedding:
+            assert "EvalPython" not in plan and "MapInPandas" not in plan
         exchanges = [line for line in plan.splitlines() if "Exchange" in line]
         assert exchanges and not any("image" in line for line in exchanges), exchanges

@@ -115,3 +115,15 @@ def test_one_pass_loading_equals_the_table(spark, sf001):
     arrays = N.collect_params(params)
     for r in params.collect():
         assert arrays[r.tensor][r.i, r.j] == r.value
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_tabular_embedding_job_equals_whole_request_path(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    arrays = N.collect_params(read_table(spark, data_dir, "fusion_params"))
+    ready = P.ready_requests_with_features(spark, data_dir, arrays)
+    want = {r.request_id: r.env_embedding
+            for r in N.tabular_embedding(ready.select("request_id", "features"), arrays).collect()}
+    got = P.tabular_embedding(spark, data_dir).collect()
+    assert len(got) == len(want) > 0
+    assert all(r.env_embedding == want[r.request_id] for r in got)
