@@ -99,7 +99,7 @@ DECODED_SCHEMA = T.StructType([
 ])
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decode_batches(batches: Iterator[pd.DataFrame], keep: Sequence[str] = ()) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = {k: [] for k in ("file_id", "path", "label", "height", "width", "pixels", "decode_error")}
         for file_id, path, label, content in zip(pdf["file_id"], pdf["path"], pdf["label"], pdf["content"]):
@@ -118,22 +118,28 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             out["width"].append(img.shape[1])
             out["pixels"].append(img.tobytes())
             out["decode_error"].append(None)
-        yield pd.DataFrame(out).astype({"height": "Int32", "width": "Int32", "label": "Int32"})
+        frame = pd.DataFrame(out).astype({"height": "Int32", "width": "Int32", "label": "Int32"})
+        for c in keep:
+            frame[c] = pdf[c].to_numpy()
+        yield frame
 
 
-def decode_images(listed: DataFrame, spread: bool = True) -> DataFrame:
+def decode_images(listed: DataFrame, spread: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Decode each file; ``decode_error`` is NULL when the file is a complete image.
 
     Output: ``file_id, path, label, height, width, pixels`` (RGB bytes, rows
-    top to bottom) and ``decode_error``.  ``spread``: ``listed`` is a file scan
-    with narrow steps only (see ``spread_for_python``); pass False after a join.
+    top to bottom) and ``decode_error``, then the ``keep`` columns of
+    ``listed`` unchanged.  ``spread``: ``listed`` is a file scan with narrow
+    steps only (see ``spread_for_python``); pass False after a join.
     """
     ensure_workers_import()
     path = F.col("path") if "path" in listed.columns else F.lit(None).cast("string")
     label = F.col("label") if "label" in listed.columns else F.lit(None)
-    narrow = listed.select("file_id", path.alias("path"), label.cast("int").alias("label"), "content")
+    keep = tuple(keep)
+    narrow = listed.select("file_id", path.alias("path"), label.cast("int").alias("label"), "content", *keep)
+    schema = T.StructType(list(DECODED_SCHEMA.fields) + [narrow.schema[c] for c in keep])
     staged = spread_for_python(narrow, "file_id") if spread else narrow
-    return staged.mapInPandas(_decode_batches, DECODED_SCHEMA)
+    return staged.mapInPandas(lambda batches: _decode_batches(batches, keep), schema)
 
 
 def decoded_only(decoded: DataFrame) -> DataFrame:

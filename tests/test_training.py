@@ -110,3 +110,23 @@ def test_epoch_totals_match_numpy(spark):
         for k, v in want.items():
             assert got[flag][k] == pytest.approx(v, rel=1e-9, abs=1e-9), (flag, k)
         assert got[flag]["g"] == pytest.approx(r[m] @ x[m], rel=1e-9, abs=1e-9)
+
+
+def test_attached_images_keep_split_label_and_pixels(spark, sf001, built, tmp_path):
+    from pyspark.sql import functions as F
+
+    from reefline.sources.tables import read_table
+    rows = D.read_dataset(spark, built)
+    files = read_table(spark, sf001, "coral_images")
+    got = {r.file_id: r for r in P.attach_images(spark, rows, files, str(tmp_path / "a")).collect()}
+    want = {r.file_id: r for r in rows.collect()}
+    decoded = {r.file_id: r.pixels for r in spark.read.parquet(built.decoded_images)
+               .where(F.col("decode_error").isNull()).collect()}
+    assert set(got) == set(want)
+    for k, r in got.items():
+        assert (r.split, r.label) == (want[k].split, want[k].label)
+        assert r.pixels == decoded[k]
+    # A made-up sample whose photo path does not exist.
+    stray = rows.limit(1).withColumn("path", F.lit("healthy_corals/not_there.png"))
+    with pytest.raises(P.MissingImageError):
+        P.attach_images(spark, rows.unionByName(stray), files, str(tmp_path / "b"))
