@@ -130,3 +130,18 @@ def test_attached_images_keep_split_label_and_pixels(spark, sf001, built, tmp_pa
     stray = rows.limit(1).withColumn("path", F.lit("healthy_corals/not_there.png"))
     with pytest.raises(P.MissingImageError):
         P.attach_images(spark, rows.unionByName(stray), files, str(tmp_path / "b"))
+
+
+def test_model_inputs_carry_features_with_their_photo(spark, sf001, built, tmp_path):
+    from reefline.plans.images import augment_images_by_split
+    from reefline.sources.tables import read_table
+    rows = D.read_dataset(spark, built)
+    scaled = {r.file_id: r for r in P.with_scaled_features(rows, P.fitted_stats(rows)).collect()}
+    images = P.attach_images(spark, rows, read_table(spark, sf001, "coral_images"), str(tmp_path))
+    tensors = {r.file_id: r for r in augment_images_by_split(images).collect()}
+    got = P.prepare_model_inputs(spark, sf001).collect()
+    assert {r.file_id for r in got} == set(tensors)
+    for r in got:
+        assert r.split == tensors[r.file_id].split
+        assert (r.label, r.features) == (scaled[r.file_id].label, scaled[r.file_id].features)
+        assert r.image == tensors[r.file_id].tensor
