@@ -145,3 +145,20 @@ def test_model_inputs_carry_features_with_their_photo(spark, sf001, built, tmp_p
         assert r.split == tensors[r.file_id].split
         assert (r.label, r.features) == (scaled[r.file_id].label, scaled[r.file_id].features)
         assert r.image == tensors[r.file_id].tensor
+
+
+def test_fused_normalization_equals_numpy_over_joined_parts(spark, sf001, built):
+    from reefline.operators import network as N
+    from reefline.sources.tables import read_table
+    rows = D.read_dataset(spark, built)
+    train = P.with_scaled_features(P._train_rows(rows), P.fitted_stats(rows))
+    arrays = N.collect_params(read_table(spark, sf001, "fusion_params"))
+    env = {r.file_id: r.env_embedding
+           for r in N.tabular_embedding(train.select("file_id", "features"), arrays).collect()}
+    emb = {r.file_id: r.embedding for r in P.image_embeddings(spark, built, train).collect()}
+    fused = np.array([list(emb[k]) + list(env[k]) for k in emb])
+    got = sorted(P.fit_fused_normalization(spark, sf001).collect(), key=lambda r: r.dimension)
+    assert len(got) == fused.shape[1] == 192
+    assert all(r.n == len(fused) for r in got)
+    assert [r.mean for r in got] == pytest.approx(fused.mean(axis=0).tolist(), rel=1e-9, abs=1e-12)
+    assert [r.var for r in got] == pytest.approx(fused.var(axis=0).tolist(), rel=1e-7, abs=1e-12)
