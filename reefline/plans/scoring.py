@@ -40,14 +40,15 @@ FROM fusion_params GROUP BY tensor
 """
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request table, spread by ``request_id`` when it has fewer splits than cores.
+def _ready_rows(requests_log: DataFrame) -> DataFrame:
+    """Delivered rows of ready requests, spread by ``request_id`` over the cores
+    when the log has fewer splits than cores (``requests_log`` is a file scan).
 
     Deduplication by all columns is then satisfied by that partitioning, so
     request images are shuffled at most once and their scoring runs on every
-    core.
+    core.  Copies are exact, so readiness can be decided per delivered row.
     """
-    return I.spread_for_python(read_table(spark, data_dir, "scoring_requests"), "request_id")
+    return I.spread_for_python(requests_log.where(Q.request_status() == Q.READY), "request_id")
 
 
 def _network(spark: SparkSession, data_dir: str):
@@ -85,8 +86,8 @@ def validate_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ready_requests_with_features(spark: SparkSession, data_dir: str, arrays=None) -> DataFrame:
     arrays = arrays if arrays is not None else _network(spark, data_dir)
-    requests = Q.with_features(Q.distinct_requests(_requests(spark, data_dir)), N.env_stats(arrays))
-    return requests.where(F.col("status") == Q.READY)
+    ready = _ready_rows(read_table(spark, data_dir, "scoring_requests"))
+    return Q.with_features(Q.distinct_requests(ready), N.env_stats(arrays))
 
 
 def tabular_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +169,22 @@ def predict_requests(requests: DataFrame, arrays, encoder: str | None = None,
     return answer_requests(staged, score_requests(ready, arrays, encoder))
 
 
+def predict_request_log(requests_log: DataFrame, arrays, encoder: str | None = None,
+                        stats: dict | None = None) -> DataFrame:
+    """Serving answer for every distinct request of a delivery log (copies exact).
+
+    Equal to ``predict_requests`` on the deduplicated log, but only ready
+    requests carry their images through deduplication; the others are listed
+    from their ids, receipt times and statuses alone.
+    """
+    ready = Q.with_features(Q.distinct_requests(_ready_rows(requests_log)),
+                            stats or N.env_stats(arrays)).select(*READY_COLUMNS)
+    others = (requests_log.select("request_id", "received_at", Q.request_status().alias("status"))
+              .where(F.col("status") != Q.READY).distinct())
+    return answer_requests(others, score_requests(ready, arrays, encoder))
+
+
 def predict_bleaching_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a table of requests with probabilities and an explanation per request."""
     arrays = _network(spark, data_dir)
-    return predict_requests(Q.distinct_requests(_requests(spark, data_dir)), arrays)
+    return predict_request_log(read_table(spark, data_dir, "scoring_requests"), arrays)

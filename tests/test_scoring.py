@@ -127,3 +127,25 @@ def test_tabular_embedding_job_equals_whole_request_path(spark, request, which):
     got = P.tabular_embedding(spark, data_dir).collect()
     assert len(got) == len(want) > 0
     assert all(r.env_embedding == want[r.request_id] for r in got)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_batch_answers_equal_answers_of_the_deduplicated_log(spark, request, which):
+    from reefline.operators import requests as Q
+    data_dir = request.getfixturevalue(which)
+    arrays = N.collect_params(read_table(spark, data_dir, "fusion_params"))
+    want = {r.request_id: r for r in P.predict_requests(
+        Q.distinct_requests(read_table(spark, data_dir, "scoring_requests")), arrays).collect()}
+    got = P.predict_bleaching_batch(spark, data_dir).collect()
+    assert len(got) == len(want)
+    for r in got:
+        w = want[r.request_id]
+        assert (r.received_at, r.status, r.insight, r.reasons) == (w.received_at, w.status, w.insight, w.reasons)
+        # Batched matrix products may round the last bit differently when
+        # rows are batched differently.
+        assert (r.score is None) == (w.score is None)
+        if r.score is not None:
+            assert r.score == pytest.approx(w.score, abs=1e-12)
+            assert r.probabilities.keys() == w.probabilities.keys()
+            assert all(r.probabilities[k] == pytest.approx(w.probabilities[k], abs=1e-12)
+                       for k in r.probabilities)
