@@ -39,13 +39,15 @@ from reefline.llm.membership import may_contain, slot_bitmap, slot_of
 from reefline.session import materialize
 
 #: Half keys on each side, and MinHash values in each.  Documents of similarity 0.8 meet
-#: in a table with probability 0.994, those of 0.85 with 0.999.
-HALVES = 8
+#: in a table with probability 0.998, those of 0.85 with 0.9998.
+HALVES = 10
 VALUES = 3
 #: Documents in a block when the rest of a cluster is compared.
 BLOCK = 256
 #: Shingles hashed at a time: few enough for the CPU's caches.
 _STEP = 100_000
+#: Bytes of text a worker splits into words at a time, or one longer text.
+_TEXT_BYTES = 1 << 22
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 1 << 63, 2 * HALVES * VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -53,6 +55,17 @@ _TERMS = _RANDOM.integers(0, 1 << 63, 2 * HALVES * VALUES, np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of bounded text size; the text is its second column."""
+    total = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64))
+    start = 0
+    while start < len(batch):
+        before = total[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(total, before + _TEXT_BYTES, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     return values ^ (values >> np.uint64(32))
@@ -102,7 +115,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     schema = "doc_id long, n_shingles long, digest binary, halves array<long>"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             shingles, ends = shingle_sets(batch.column(1), width)
             digests = [hashlib.blake2b(shingles[a:b], digest_size=16).digest() for a, b in zip(ends, ends[1:])]
             keys = half_keys(shingles, ends).view(np.int64)
@@ -126,10 +139,13 @@ def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = batch.filter(pa.array(may_contain(bitmap, batch.column(2).to_numpy())))
-            shingles, ends = shingle_sets(kept.column(1), width)
-            yield pa.RecordBatch.from_arrays(
-                [kept.column(0), pa.ListArray.from_arrays(ends.astype(np.int32), shingles.view(np.int64))], ["id", "shingles"])
+            found = batch.filter(pa.array(may_contain(bitmap, batch.column(2).to_numpy())))
+            yield from map(read, _parts(found))
+
+    def read(part: pa.RecordBatch) -> pa.RecordBatch:
+        shingles, ends = shingle_sets(part.column(1), width)
+        return pa.RecordBatch.from_arrays(
+            [part.column(0), pa.ListArray.from_arrays(ends.astype(np.int32), shingles.view(np.int64))], ["id", "shingles"])
 
     keyed = docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter("id IS NOT NULL")
     return keyed.withColumn("slot", slot_of("id")).mapInArrow(sets, "id long, shingles array<long>")

@@ -93,11 +93,18 @@ def fit_positive_unlabelled(rows: np.ndarray, features: np.ndarray, positive: np
         on_toxic = (toxic - 1) * share * np.where(positive, prior, 0.0)
         slope = on_toxic + on_clean if clean_risk >= 0 else -on_clean
         gradient = np.append(np.bincount(features, slope[rows], minlength=n_features), slope.sum())
-        gradient[:-1] += 1e-3 * weights[:-1]
+        gradient[:-1] += 1e-4 * weights[:-1]
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient ** 2
         weights -= 0.2 / step ** 0.5 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    return weights[:-1], float(weights[-1])
+    # The bias is set last, so that the unlabelled texts are as toxic as the prior says.
+    others = np.bincount(rows, weights[features], minlength=len(positive))[~positive]
+    low, high = -50.0, 50.0
+    for _ in range(60):
+        bias = (low + high) / 2
+        mean_score = (1 / (1 + np.exp(-np.clip(others + bias, -500, 500)))).mean() if len(others) else 0.0
+        low, high = (low, bias) if mean_score > prior else (bias, high)
+    return weights[:-1], low
 
 
 def is_held_out(doc_id: Column) -> Column:
