@@ -62,7 +62,8 @@ def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     while start < len(batch):
         before = total[start - 1] if start else 0
         end = max(start + 1, int(np.searchsorted(total, before + _TEXT_BYTES, "right")))
-        yield batch.slice(start, end - start)
+        # A copy, as Arrow's string functions misread a slice that was cast.
+        yield batch.take(pa.array(np.arange(start, end)))
         start = end
 
 

@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,16 @@ def test_near_duplicates_equal_all_pairs(spark, width):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_texts_are_shingled_alike_in_parts(monkeypatch):
+    texts = pa.array([None if i % 7 == 0 else f"É{i} über Straße {i % 3} Ça va " * (i % 5) for i in range(200)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(200)), texts], ["doc_id", "text"])
+    monkeypatch.setattr(near_duplicates, "_TEXT_BYTES", 500)
+    parts = [near_duplicates.shingle_sets(part.column(1), 2) for part in near_duplicates._parts(batch)]
+    whole, ends = near_duplicates.shingle_sets(texts, 2)
+    assert len(parts) > 10 and np.array_equal(np.concatenate([s for s, _ in parts]), whole)
+    assert sum(len(e) - 1 for _, e in parts) == len(ends) - 1 == 200
+
+
 def test_near_duplicates_of_no_documents(spark):
     assert near_duplicates.near_duplicates(documents(spark, [(1, "a", None)]).limit(0)).count() == 0
     alone = near_duplicates.near_duplicates(documents(spark, [(None, "a b", None)])).collect()
