@@ -58,11 +58,12 @@ def mark_improvements(history: DataFrame, run_col: str = "run_id", epoch_col: st
     Adds ``improves`` (loss finite and strictly below every earlier finite
     loss), ``streak`` (epochs since the last improvement) and ``after_stop``
     (the row comes after the epoch where ``patience`` non-improving epochs in
-    a row stopped the run).  Only epochs 1..max_epochs are walked.
+    a row stopped the run).  Only a run's first ``max_epochs`` epochs are walked.
     """
     loss = F.col(loss_col)
-    walked = history.where(F.col(epoch_col).between(1, max_epochs))
     order = Window.partitionBy(run_col).orderBy(epoch_col)
+    walked = (history.withColumn("__place", F.row_number().over(order))
+              .where(F.col("__place") <= max_epochs).drop("__place"))
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
     finite = _finite(loss)

@@ -37,25 +37,17 @@ JITTER = 0.2
 
 
 def spread_for_python(df: DataFrame, key: str) -> DataFrame:
-    """Give a CPU-heavy Python stage over a file scan at least one task per core.
-
-    Photo tables are few rows per byte, so a small table can arrive as a
-    single file split, and its decoding would run in one task.  When the input
-    has fewer partitions than the cluster's default parallelism it is
-    hash-partitioned by ``key``; a large table already has enough splits and
-    is left as it is (no extra shuffle of image bytes).
-
-    Call it only on a DataFrame read from files with narrow steps after the
-    scan: counting its splits is file listing only.  After a shuffle, adaptive
-    execution sizes the partitions (at least one per core unless they would be
-    tiny), and counting them would run the shuffle ahead of the query.
+    """Deal the rows of a CPU-heavy Python stage evenly over tasks.
+
+    Photo tables hold few rows per byte and row groups of uneven size.  The
+    compressed bytes are therefore hash-partitioned by ``key``, at every table
+    size alike; decoding them costs far more than moving them.
     """
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key)
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(tasks, key)
 
 
 # ---------------------------------------------------------------- listing

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,15 +76,18 @@ def split_sizes(counts: Mapping[int, int], val_fraction: float = VAL_FRACTION) -
 
 def stratified_split(df: DataFrame, key: str, tag: str, label_col: str = "label",
                      val_fraction: float = VAL_FRACTION, seed: int = SEED,
-                     min_rows: int = 2, counts: Mapping[int, int] | None = None) -> DataFrame:
+                     min_rows: int = 2, counts: Mapping[int, int] | None = None,
+                     expected: Sequence[int] = ()) -> DataFrame:
     """Add ``split`` and ``pool_index`` (0-based position within its (label, split)).
 
     Within each label, rows are ordered by ``(draw_hash(seed, tag, key), key)``;
     the first ``ceil(val_fraction * n)`` are Val.  Raises ``SplitError`` when a
-    label has fewer than ``min_rows`` rows.  ``counts`` (rows per label) may be
+    label has fewer than ``min_rows`` rows, and so for ``expected`` labels
+    without any.  ``counts`` (rows per label) may be
     passed when already known, saving one aggregation.
     """
     counts = dict(counts) if counts is not None else label_counts(df, label_col)
+    counts = {label: 0 for label in expected} | counts
     small = {k: v for k, v in counts.items() if v < min_rows}
     if small:
         raise SplitError(f"labels with fewer than {min_rows} rows cannot be split: {small}")

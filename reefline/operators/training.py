@@ -182,9 +182,12 @@ def train_head(data: DataFrame, class_weights: Mapping[int, float], x_col: str =
 def forest_importance(train: DataFrame, features: Sequence[str] = RAW_FEATURES, label_col: str = "label",
                       weight_col: str = "weight", num_trees: int = 200, max_depth: int = 10,
                       features_per_split: int = 2, seed: int = 42) -> list[tuple[str, float]]:
-    """Impurity-based importance of each feature in a weighted random forest."""
+    """Impurity-based importance of each feature in a weighted random forest.
+
+    A row with a missing feature fails the job.
+    """
     assembled = VectorAssembler(inputCols=list(features), outputCol="__features",
-                                handleInvalid="skip").transform(
+                                handleInvalid="error").transform(
         train.select(*[F.col(c).cast("double").alias(c) for c in features],
                      F.col(label_col).cast("double").alias(label_col), weight_col))
     forest = RandomForestClassifier(

@@ -75,11 +75,11 @@ def require_classes(presence_rows) -> None:
 
 
 def split_readings(clean: DataFrame, seed: int = S.SEED, counts=None) -> DataFrame:
-    return S.stratified_split(clean, "reading_id", "split_readings", seed=seed, counts=counts)
+    return S.stratified_split(clean, "reading_id", "split_readings", seed=seed, counts=counts, expected=(0, 1))
 
 
 def split_images(decoded: DataFrame, seed: int = S.SEED, counts=None) -> DataFrame:
-    return S.stratified_split(decoded, "file_id", "split_images", seed=seed, counts=counts)
+    return S.stratified_split(decoded, "file_id", "split_images", seed=seed, counts=counts, expected=(0, 1))
 
 
 def pair_images(image_split: DataFrame, reading_split: DataFrame, seed: int = S.SEED,

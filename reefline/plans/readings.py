@@ -155,15 +155,18 @@ def merge_clean_readings(spark: SparkSession, data_dir: str, n_loads: int = 4) -
     """Merge the readings log into the clean table in successive loads.
 
     Loads are contiguous ranges of ``loaded_at`` years (at most ``n_loads``),
-    merged in time order; the last load is merged twice to show that a
-    repeated delivery changes nothing.  Returns the clean table after all loads.
+    merged in time order.  A row without ``loaded_at`` belongs to no load and
+    fails the job.  Returns the clean table after all loads.
     """
     raw = read_table(spark, data_dir, "ocean_readings")
     table_dir = f"{new_run_dir(spark, 'merged_readings')}/tables"
-    years = sorted(r[0] for r in raw.select(F.year("loaded_at")).distinct().collect() if r[0] is not None)
+    found = {r[0] for r in raw.select(F.year("loaded_at")).distinct().collect()}
+    if None in found:
+        raise ValueError("ocean_readings holds rows without loaded_at, which belong to no load")
+    years = sorted(found)
     size = max(1, -(-len(years) // n_loads))
     ranges = [(years[i], years[min(i + size, len(years)) - 1]) for i in range(0, len(years), size)]
-    for first, last in ranges + ranges[-1:]:
+    for first, last in ranges:
         start, end = f"{first}-01-01 00:00:00", f"{last + 1}-01-01 00:00:00"
         load = raw.where((F.col("loaded_at") >= F.to_timestamp(F.lit(start)))
                          & (F.col("loaded_at") < F.to_timestamp(F.lit(end))))

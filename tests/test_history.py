@@ -29,3 +29,11 @@ def test_checkpoint_walk_small_log(spark):
     assert (got["r"].best_epoch, got["r"].stop_epoch, got["r"].stopped_early) == (2, 4, True)
     assert got["r"].epochs_logged == 4
     assert (got["nan"].best_epoch, got["nan"].stop_epoch, got["nan"].stopped_early) == (2, 2, False)
+
+
+def test_runs_counted_from_zero_keep_all_epochs(spark):
+    from reefline.operators.history import mark_improvements
+
+    log = spark.createDataFrame([("r", epoch, 1.0 - epoch / 100) for epoch in range(60)],
+                                "run_id string, epoch int, val_loss double")
+    assert sorted(r["epoch"] for r in mark_improvements(log).collect()) == list(range(50))

@@ -70,3 +70,8 @@ def test_shuffle_and_batches(spark):
     assert sizes[("Train", 0)] == 32 and sizes[("Train", 4)] == 160 - 4 * 32
     assert sizes[("Val", 1)] == 40 - 32
     assert sum(sizes.values()) == 200
+
+
+def test_a_class_without_rows_fails_the_split(spark):
+    with pytest.raises(S.SplitError):
+        S.stratified_split(_table(spark, {1: 5}), "id", "t", expected=(0, 1))
