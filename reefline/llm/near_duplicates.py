@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from reefline.llm.components import connected_components
 from reefline.llm.membership import may_contain, slot_bitmap, slot_of
+from reefline.llm.pieces import text_parts
 from reefline.session import materialize
 
 #: Half keys on each side, and MinHash values in each.  Documents of similarity 0.8 meet
@@ -46,8 +47,6 @@ VALUES = 3
 BLOCK = 256
 #: Shingles hashed at a time: few enough for the CPU's caches.
 _STEP = 100_000
-#: Bytes of text a worker splits into words at a time, or one longer text.
-_TEXT_BYTES = 1 << 22
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 1 << 63, 2 * HALVES * VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -55,18 +54,6 @@ _TERMS = _RANDOM.integers(0, 1 << 63, 2 * HALVES * VALUES, np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of bounded text size; the text is its second column."""
-    total = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64))
-    start = 0
-    while start < len(batch):
-        before = total[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(total, before + _TEXT_BYTES, "right")))
-        # A copy, as Arrow's string functions misread a slice that was cast.
-        yield batch.take(pa.array(np.arange(start, end)))
-        start = end
-
-
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     return values ^ (values >> np.uint64(32))
@@ -116,7 +103,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     schema = "doc_id long, n_shingles long, digest binary, halves array<long>"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in _parts(whole)):
+        for batch in (part for whole in batches for part in text_parts(whole, whole.column(1))):
             shingles, ends = shingle_sets(batch.column(1), width)
             digests = [hashlib.blake2b(shingles[a:b], digest_size=16).digest() for a, b in zip(ends, ends[1:])]
             keys = half_keys(shingles, ends).view(np.int64)
@@ -141,7 +128,7 @@ def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = batch.filter(pa.array(may_contain(bitmap, batch.column(2).to_numpy())))
-            yield from map(read, _parts(found))
+            yield from map(read, text_parts(found, found.column(1)))
 
     def read(part: pa.RecordBatch) -> pa.RecordBatch:
         shingles, ends = shingle_sets(part.column(1), width)

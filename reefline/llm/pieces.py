@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,20 @@ _SPACE = r"[\s\v\x1c-\x1f\x{85}\p{Z}]"
 _NO_SPACE = r"[^\s\v\x1c-\x1f\x{85}\p{Z}]"
 #: Pieces whose ids are gathered at a time: few enough for the CPU's caches.
 _GATHER_PIECES = 20_000
+#: Bytes of text a worker splits into words at a time, or one longer text.
+TEXT_BYTES = 1 << 22
+
+
+def text_parts(rows: pa.RecordBatch | pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
+    """``rows`` in parts whose ``texts`` have a bounded size."""
+    total = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64))
+    start = 0
+    while start < len(texts):
+        before = total[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(total, before + TEXT_BYTES, "right")))
+        # A copy, as Arrow's string functions misread a slice that was cast.
+        yield rows.take(pa.array(np.arange(start, end)))
+        start = end
 
 
 class ByteLevelEncoder:
@@ -38,9 +52,8 @@ class ByteLevelEncoder:
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
+        self._path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self._special = [t["content"] for t in spec["added_tokens"]]
@@ -53,8 +66,19 @@ class ByteLevelEncoder:
         for token, rank in ranks.items():
             self._bytes_of_id[rank] = len(token)
 
+    @cached_property
+    def _tokenizer(self):
+        """Loaded for the first text that needs it, as most workers meet none."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self._path)
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers, in order."""
+        for part in text_parts(texts, texts):
+            yield from self._encode_part(part)
+
+    def _encode_part(self, texts: pa.Array) -> Iterator[np.ndarray]:
         texts = texts.cast(pa.large_string()).fill_null("")
         whole = pc.match_substring(texts, _CUT)
         for special in self._special:

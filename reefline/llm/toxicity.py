@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reefline.llm.pieces import text_parts
 from reefline.session import materialize
 
 MOST_POSITIVE = 6_000
@@ -68,9 +69,11 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The estimated probability that each text is toxic."""
-        rows, features = self.present(texts)
-        logits = self.bias + np.bincount(rows, self.weights[features], minlength=len(texts))
-        return 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
+        logits = [np.zeros(0)]
+        for part in text_parts(texts, texts):
+            rows, features = self.present(part)
+            logits.append(self.bias + np.bincount(rows, self.weights[features], minlength=len(part)))
+        return 1 / (1 + np.exp(-np.clip(np.concatenate(logits), -500, 500)))
 
 
 def fit_positive_unlabelled(rows: np.ndarray, features: np.ndarray, positive: np.ndarray, prior: float,
@@ -151,7 +154,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     blank = ToxicityModel(features, np.zeros(len(features)), 0.0)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_parts(whole, whole.column(1))):
             rows, found = blank.present(batch.column(1))
             parts = np.split(found, np.searchsorted(rows, np.arange(1, len(batch))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(parts[:len(batch)], pa.list_(pa.int64()))],

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reefline.llm import chat_format, exact_duplicates, near_duplicates, pivot_search, source_mixing
+from reefline.llm import chat_format, exact_duplicates, near_duplicates, pieces, pivot_search, source_mixing
 from reefline.llm.components import connected_components
 
 DOCS = "doc_id long, text string, source string, size long, component_id int"  # with clashing names
@@ -90,8 +90,8 @@ def test_near_duplicates_equal_all_pairs(spark, width):
 def test_texts_are_shingled_alike_in_parts(monkeypatch):
     texts = pa.array([None if i % 7 == 0 else f"É{i} über Straße {i % 3} Ça va " * (i % 5) for i in range(200)])
     batch = pa.RecordBatch.from_arrays([pa.array(range(200)), texts], ["doc_id", "text"])
-    monkeypatch.setattr(near_duplicates, "_TEXT_BYTES", 500)
-    parts = [near_duplicates.shingle_sets(part.column(1), 2) for part in near_duplicates._parts(batch)]
+    monkeypatch.setattr(pieces, "TEXT_BYTES", 500)
+    parts = [near_duplicates.shingle_sets(part.column(1), 2) for part in pieces.text_parts(batch, batch.column(1))]
     whole, ends = near_duplicates.shingle_sets(texts, 2)
     assert len(parts) > 10 and np.array_equal(np.concatenate([s for s, _ in parts]), whole)
     assert sum(len(e) - 1 for _, e in parts) == len(ends) - 1 == 200
