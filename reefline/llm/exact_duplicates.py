@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefline.llm.membership import SLOTS, may_contain, slot_bitmap
+from reefline.llm.pieces import text_parts
 from reefline.session import materialize
 
 PRIME = (1 << 31) - 1
@@ -81,7 +82,7 @@ def fingerprints(docs: DataFrame, prime: int = PRIME) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fingerprint = Fingerprint(prime)
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_parts(whole, whole.column(1))):
             texts = [normalized(t) for t in batch.column(1).cast(pa.large_binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(map(fingerprint.of, texts), pa.int64()),
@@ -98,7 +99,7 @@ def different_texts(docs: DataFrame, shared: DataFrame, prime: int = PRIME) -> D
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fingerprint = Fingerprint(prime)
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_parts(whole, whole.column(0))):
             texts = [normalized(t) for t in batch.column(0).cast(pa.large_binary()).to_pylist()]
             keys = np.array([fingerprint.of(t) for t in texts], np.int64)
             for row in np.flatnonzero(may_contain(bitmap, keys % SLOTS)):
