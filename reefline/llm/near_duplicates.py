@@ -115,7 +115,13 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def table_rows(classes: DataFrame) -> DataFrame:
-    """``key, doc_id``: every class in each of the ``HALVES ** 2`` tables."""
+    """``key, doc_id``: every class in each of the ``HALVES ** 2`` tables.
+
+    Each class becomes that many rows, so they are dealt over all tasks first: partitions
+    that were merged for their small size would overflow a task's memory.
+    """
+    tasks = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    classes = classes.repartition(tasks, "doc_id")
     left, right = F.slice("halves", 1, HALVES), F.slice("halves", HALVES + 1, HALVES)
     keys = F.flatten(F.transform(left, lambda a, i: F.transform(right, lambda b, j: F.xxhash64(a, b, i, j))))
     return classes.select("doc_id", F.explode(keys).alias("key"))
