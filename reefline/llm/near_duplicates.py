@@ -10,11 +10,14 @@ each of two small collections of half keys.  ``HALVES`` of them on each side mak
 that agree on any half of both sides meets in a table.
 
 Documents with equal sets count as one from the start.  Within a table's bucket, documents
-are compared with its smallest one, so a bucket of any size gives no more pairs than rows.
-That leaves links between documents of which one is not linked with the smallest.  Both
-then have a similarity of 0.6 or more with it, as distances add up.  Documents within such
-reach form clusters, and what is still apart in a cluster is compared in blocks of bounded
-size.  All links are confirmed on full sets.
+are compared with its smallest one, and those linked with it leave the bucket.  A document
+that is linked with one of them has a similarity of 0.6 or more with the smallest, as
+distances add up.  What remains is compared with representatives of its own, until all in
+the bucket are within 0.6 of one document or none remain.  A large group of near copies thus
+gives few pairs for each of its rows; only documents that share a bucket without being
+linked are compared with each other.  Documents within reach of 0.6 form clusters, and what
+is still apart in a cluster is compared in blocks of bounded size.  All links are confirmed
+on full sets, and none between documents that meet in a table is missed.
 
 Words are stretches without ASCII white space, with A-Z in lower case.  A text with fewer
 words than a shingle is one shingle; without words, or null, it is linked with nothing.
@@ -43,6 +46,9 @@ from reefline.session import materialize
 #: in a table with probability 0.998, those of 0.85 with 0.9998.
 HALVES = 10
 VALUES = 3
+#: Representatives of what remains in a bucket after its smallest document.  Each further
+#: round takes this many times more, so that rounds stay few however large a bucket is.
+REPRESENTATIVES = 16
 #: Documents in a block when the rest of a cluster is compared.
 BLOCK = 256
 #: Shingles hashed at a time: few enough for the CPU's caches.
@@ -157,6 +163,36 @@ def compared(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
         "a", "b", (100 * F.col("common") >= 80 * union).alias("linked"))
 
 
+def near_pairs(docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
+    """``a, b, linked`` of documents with a similarity of 0.6 or more that share a bucket of ``rows``.
+
+    Two linked documents of a bucket are a pair here, or both are in pairs with a third one.
+    """
+    shared = rows.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).filter("a < last")
+    met = materialize(rows.join(shared, "key").filter("doc_id != a").select("key", "a", F.col("doc_id").alias("b")))
+    found = near = materialize(compared(docs, materialize(met.select("a", "b").distinct()), width))
+    # Documents leave a bucket only when linked: nearer ones can be linked with others out of reach.
+    left = met.join(near, ["a", "b"], "left").filter("linked IS NULL OR NOT linked").select(
+        "key", F.col("b").alias("doc_id"), F.col("linked").isNull().alias("far"))
+    most = REPRESENTATIVES
+    while True:
+        counts = left.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.count_if("far").alias("n_far"))
+        left = materialize(left.join(counts.filter("n > 1 AND n_far > 0").drop("n"), "key"))
+        if left.isEmpty():
+            return found
+        place = F.when(F.col("n_far") <= most, F.col("doc_id")).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(most)))
+        chosen = materialize(left.filter("far").groupBy("key", place.alias("place")).agg(
+            F.min("doc_id").alias("first")).select("key", "first"))
+        met = left.join(chosen, "key").filter("doc_id != first").select(
+            "key", "doc_id", "n_far", F.least("doc_id", "first").alias("a"), F.greatest("doc_id", "first").alias("b"))
+        near = materialize(compared(docs, materialize(met.select("a", "b").distinct()), width))
+        found = found.unionByName(near)
+        settled = met.filter(F.col("n_far") > most).join(near.filter("linked"), ["a", "b"]).select("key", "doc_id")
+        settled = settled.unionByName(chosen.withColumnRenamed("first", "doc_id"))
+        left = left.filter(F.col("n_far") > most).join(settled, ["key", "doc_id"], "left_anti").drop("n_far")
+        most *= REPRESENTATIVES
+
+
 def links_in_block(table: pa.Table) -> pa.Table:
     """Links between documents of different groups, one for each document and group."""
     ids, groups, fixed = (table[c].to_numpy() for c in ("id", "component", "in_largest"))
@@ -220,11 +256,7 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     signed = materialize(signatures(docs, width))
     classes = materialize(signed.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("halves").alias("halves")))
-    rows = table_rows(classes)
-    shared = rows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    candidates = materialize(rows.join(shared, "key").filter("doc_id != first").select(
-        F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct())
-    near = materialize(compared(docs, candidates, width))
+    near = near_pairs(docs, table_rows(classes), width)
     links = near.filter("linked").select("a", "b")
     more = materialize(links_within_reach(docs, near, connected_components(links), width))
     groups = connected_components(links.unionByName(more))

@@ -87,6 +87,21 @@ def test_near_duplicates_equal_all_pairs(spark, width):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_near_duplicates_in_a_crowded_bucket(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    rows = []
+    for i in range(60):  # loosely similar texts of common passages, each followed by near copies
+        words = [f"p{p}w{w}" for p in sorted(random.permutation(20)[:10]) for w in range(12)]
+        for copy in range(i % 4):
+            rows.append((i + 100 * copy, " ".join(words), None))
+            words[int(random.integers(0, 120))] = f"new{i}"
+            words[int(random.integers(0, 120))] = f"other{i}"
+    monkeypatch.setattr(near_duplicates, "table_rows", lambda classes: classes.select("doc_id", F.lit(0).alias("key")))
+    monkeypatch.setattr(near_duplicates, "REPRESENTATIVES", 3)
+    found = near_duplicates.near_duplicates(documents(spark, rows), 2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == groups_by_force(rows, 2)
+
+
 def test_texts_are_shingled_alike_in_parts(monkeypatch):
     texts = pa.array([None if i % 7 == 0 else f"É{i} über Straße {i % 3} Ça va " * (i % 5) for i in range(200)])
     batch = pa.RecordBatch.from_arrays([pa.array(range(200)), texts], ["doc_id", "text"])
