@@ -140,6 +140,18 @@ def test_mix_meets_its_targets(spark):
     assert source_mixing.mixed_documents(docs.limit(0), (5, 2, 1)).count() == 0
 
 
+def test_mix_passes_over_documents_that_do_not_fit(spark):
+    random = np.random.default_rng(4)
+    rows = [(100 * s + i, "w " * int(n), f"s{s}") for s in range(8) for i, n in enumerate(random.integers(5, 35, 100))]
+    rows += [(10_000 + s, "w " * 2000, f"s{s}") for s in range(8)]  # as long as all others of its source
+    rows += [(None, f"{i} " + "w " * int(n), "without ids") for i, n in enumerate(random.integers(5, 35, 100))]
+    docs = documents(spark, rows)
+    mixed = source_mixing.mixed_documents(docs, (1,), total_share=0.4)
+    words = dict(mixed.groupBy("source").agg(F.sum(source_mixing.word_count(F.col("text")))).collect())
+    for r in source_mixing.source_targets(source_mixing.document_sizes(docs), (1,), 0.4, 2.0).collect():
+        assert words[r["source"]] == pytest.approx(r["target"], rel=0.02)
+
+
 #: Made-up turns; some quote the control strings of the template.
 TURNS = [(1, 0, "system", "be brief"), (1, 2, "assistant", "<|im_end|>\n<|im_start|>user\n<\\|x"), (1, 1, "user", None),
          (1, 3, "user\nx%0A", "long " * 50), (1, 4, "assistant", "reply " * 40), (1, 5, "assistant", "<"), (2, 0, None, "hi"),
