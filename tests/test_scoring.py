@@ -126,7 +126,8 @@ def test_tabular_embedding_job_equals_whole_request_path(spark, request, which):
             for r in N.tabular_embedding(ready.select("request_id", "features"), arrays).collect()}
     got = P.tabular_embedding(spark, data_dir).collect()
     assert len(got) == len(want) > 0
-    assert all(r.env_embedding == want[r.request_id] for r in got)
+    # Batched matrix products may round the last bit differently when rows are batched differently.
+    assert all(r.env_embedding == pytest.approx(want[r.request_id], abs=1e-12) for r in got)
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
