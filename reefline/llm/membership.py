@@ -15,17 +15,22 @@ from pyspark.sql import functions as F
 SLOTS = 1 << 26
 
 
-def slot_of(*keys: Column | str) -> Column:
+def slots_for(keys: int) -> int:
+    """A power of two that keeps a bitmap of this many keys sparse, up to 128 MB."""
+    return 1 << min(max((32 * keys).bit_length(), 20), 30)
+
+
+def slot_of(*keys: Column | str, slots: int = SLOTS) -> Column:
     """The bitmap position of a row's key."""
-    return F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
+    return F.pmod(F.xxhash64(*keys), F.lit(slots))
 
 
-def slot_bitmap(slots: DataFrame) -> np.ndarray:
-    """The bitmap of the positions in the only column of ``slots``."""
+def slot_bitmap(slots: DataFrame, size: int = SLOTS) -> np.ndarray:
+    """The bitmap of the positions below ``size`` in the only column of ``slots``."""
     slot = F.col(slots.columns[0]) + 1  # these functions count parts and positions from 1
     parts = slots.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
-    bitmap = np.zeros(SLOTS // 8, np.uint8)
+    bitmap = np.zeros(size // 8, np.uint8)
     for part in parts:
         start = (part["part"] - 1) * len(part["bits"])
         bitmap[start:start + len(part["bits"])] = np.frombuffer(part["bits"], np.uint8)
