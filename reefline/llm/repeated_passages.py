@@ -36,11 +36,11 @@ from reefline.session import ensure_workers_import, materialize, new_run_dir
 
 LENGTH = 200
 #: Bytes whose strings get their anchors at a time.
-STEP = 1 << 21
+STEP = 1 << 20
 #: Strings in a piece at most, so that runs of one character give equal pieces.
 PIECE = 1000
 #: Bytes of pieces in a shard, on average.
-SHARD_BYTES = 1 << 21
+SHARD_BYTES = 1 << 19
 #: Different pieces with one anchor that a shard takes.
 MOST_PIECES = 2000
 
