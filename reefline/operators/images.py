@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from reefline.functions.hashing import draw_uniform
 from reefline.operators import imaging
-from reefline.operators.png import DecodeError, decode_png_rgb
+from reefline.operators.formats import DecodeError, decode_photo_rgb, photo_format
 from reefline.session import ensure_workers_import
 
 # Class folders of the photo tree and the label each one gives.
@@ -88,18 +88,20 @@ DECODED_SCHEMA = T.StructType([
     T.StructField("width", T.IntegerType()),
     T.StructField("pixels", T.BinaryType()),
     T.StructField("decode_error", T.StringType()),
+    T.StructField("format", T.StringType()),
 ])
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame], keep: Sequence[str] = ()) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = {k: [] for k in ("file_id", "path", "label", "height", "width", "pixels", "decode_error")}
+        out = {k: [] for k in ("file_id", "path", "label", "height", "width", "pixels", "decode_error", "format")}
         for file_id, path, label, content in zip(pdf["file_id"], pdf["path"], pdf["label"], pdf["content"]):
             out["file_id"].append(file_id)
             out["path"].append(path)
             out["label"].append(label)
+            out["format"].append(photo_format(content or b""))
             try:
-                img = decode_png_rgb(content)
+                img = decode_photo_rgb(content)
             except DecodeError as err:
                 out["height"].append(None)
                 out["width"].append(None)
@@ -119,9 +121,10 @@ def _decode_batches(batches: Iterator[pd.DataFrame], keep: Sequence[str] = ()) -
 def decode_images(listed: DataFrame, spread: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Decode each file; ``decode_error`` is NULL when the file is a complete image.
 
-    Output: ``file_id, path, label, height, width, pixels`` (RGB bytes, rows
-    top to bottom) and ``decode_error``, then the ``keep`` columns of
-    ``listed`` unchanged.  ``spread``: ``listed`` is a file scan with narrow
+    The format is told by content, never by file name.  Output: ``file_id,
+    path, label, height, width, pixels`` (RGB bytes, rows top to bottom),
+    ``decode_error`` and ``format``, then the ``keep`` columns of ``listed``
+    unchanged.  ``spread``: ``listed`` is a file scan with narrow
     steps only (see ``spread_for_python``); pass False after a join.
     """
     ensure_workers_import()
@@ -158,7 +161,7 @@ def _audit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 reasons.append(early)
                 continue
             try:
-                decode_png_rgb(content)
+                decode_photo_rgb(content)
                 reasons.append("ok")
             except DecodeError:
                 reasons.append("undecodable")
