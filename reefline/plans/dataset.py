@@ -14,6 +14,7 @@ from reefline.operators import splits as S
 from reefline.plans.readings import write_clean_and_quarantine
 from reefline.session import new_run_dir
 from reefline.sources import dataset_io
+from reefline.sources.files import read_decoded_image_tree, read_readings_csv
 from reefline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -44,6 +45,7 @@ class BuildOutputs:
     decoded_images: str
     dataset: str
     splits: str
+    counts: str
 
 
 def decode_listed_images(spark: SparkSession, files: DataFrame, out_dir: str) -> str:
@@ -139,12 +141,31 @@ def build_from_tables(spark: SparkSession, raw_readings: DataFrame, decoded_path
                                   split_readings(clean, seed, reading_counts), seed,
                                   reading_counts, image_counts)
     whole, splits = dataset_io.write_dataset(pairs, out)
-    sizes = S.split_sizes(image_counts)
-    n_val = sum(v for (_, split), v in sizes.items() if split == S.VAL)
-    n_train = sum(v for (_, split), v in sizes.items() if split == S.TRAIN)
-    log.info("dataset written to %s: %d rows, Train %d, Val %d, %d images without a reading",
-             whole, n_train + n_val - unpaired, n_train, n_val, unpaired)
-    return BuildOutputs(out, clean_path, quarantine_path, decoded_path, whole, splits)
+    if unpaired:
+        log.warning("%d photos have no reading of their label and split", unpaired)
+    counts = f"{out}/counts"
+    count_rows(spark.read.schema(dataset_io.DATASET_SCHEMA).parquet(whole)).write.parquet(counts)
+    return BuildOutputs(out, clean_path, quarantine_path, decoded_path, whole, splits, counts)
+
+
+def count_rows(rows: DataFrame) -> DataFrame:
+    """Rows in total (``split`` is null), in Train and in Val, with the class mix of each."""
+    return rows.rollup("split").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("label") == 0).alias("n_healthy"),
+        F.count_if(F.col("label") == 1).alias("n_bleached"))
+
+
+def build_from_files(spark: SparkSession, readings_csv: str, photo_root: str, out_dir: str | None = None,
+                     seed: int = S.SEED) -> BuildOutputs:
+    """Build the dataset straight from a survey's files.
+
+    ``readings_csv`` is a CSV file or a folder of them, and ``photo_root``
+    holds the class folders.  Rows depend on the content of the lines and on
+    folder and name of the photos alone, not on how the files are cut or read.
+    """
+    return build_from_frames(spark, read_readings_csv(spark, readings_csv),
+                             read_decoded_image_tree(spark, photo_root), out_dir, seed)
 
 
 def read_dataset(spark: SparkSession, outputs: BuildOutputs) -> DataFrame:
@@ -157,6 +178,14 @@ def dataset_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+def dataset_from_files(spark: SparkSession, readings_csv: str, photo_root: str) -> DataFrame:
+    """The paired training set of a survey's files, one row per photo by ``folder`` and ``file_name``."""
+    place = F.split("path", "/")
+    return read_dataset(spark, build_from_files(spark, readings_csv, photo_root)).select(
+        F.element_at(place, -2).alias("folder"), F.element_at(place, -1).alias("file_name"),
+        "sst", "ph", "lat", "lon", "month", "heatwave", "label", "split")
+
+
 def build_multimodal_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paired training set: one row per decodable photo with a reading of its
     class and split; written whole and per split to a fresh run folder."""
@@ -231,10 +260,7 @@ def assign_batches(spark: SparkSession, data_dir: str, batch_size: int = 32) ->
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the dataset in total, in Train and in Val, with the class mix."""
-    return dataset_rows(spark, data_dir).rollup("split").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("label") == 0).alias("n_healthy"),
-        F.count_if(F.col("label") == 1).alias("n_bleached"))
+    return spark.read.parquet(build_dataset_tables(spark, data_dir).counts)
 
 
 def write_dataset_splits(spark: SparkSession, data_dir: str) -> DataFrame:

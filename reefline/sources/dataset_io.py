@@ -20,7 +20,6 @@ DATASET_SCHEMA = T.StructType([
     T.StructField("label", T.IntegerType()),
     T.StructField("split", T.StringType()),
 ])
-SPLIT_SCHEMA = T.StructType([f for f in DATASET_SCHEMA.fields if f.name != "split"])
 DATASET_COLUMNS = tuple(DATASET_SCHEMA.fieldNames())
 
 
@@ -54,20 +53,21 @@ def write_dataset(df: DataFrame, out_dir: str, fmt: str = "parquet") -> tuple[st
     rows = conform(df)
     _writer(rows, fmt).save(whole)
     written = _reader(rows.sparkSession, DATASET_SCHEMA, fmt).load(whole)
-    _writer(written, fmt).partitionBy("split").save(splits)
+    # The folders are named by a copy of the column, so that each file still holds its split.
+    _writer(written.withColumn("part", F.col("split")), fmt).partitionBy("part").save(splits)
     return whole, splits
 
 
 def split_location(splits_dir: str, split: str) -> str:
-    return f"{splits_dir}/split={split}"
+    return f"{splits_dir}/part={split}"
 
 
 def load_split(spark: SparkSession, splits_dir: str, split: str, fmt: str = "parquet") -> DataFrame:
     """Read one saved split with the dataset's schema; fail naming a missing one."""
     location = split_location(splits_dir, split)
     try:
-        rows = _reader(spark, SPLIT_SCHEMA, fmt).load(location)
+        rows = _reader(spark, DATASET_SCHEMA, fmt).load(location)
         rows.limit(0).collect()
     except AnalysisException as err:
         raise FileNotFoundError(f"saved split {split!r} not found at {location}") from err
-    return rows.withColumn("split", F.lit(split))
+    return rows

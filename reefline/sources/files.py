@@ -8,12 +8,14 @@ can start from files as well as from Parquet tables.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reefline.operators.images import CLASS_FOLDERS
+from reefline.operators.images import CHUNK_ROWS, CLASS_FOLDERS, decode_images, list_images, spread_for_python
+from reefline.session import ensure_workers_import
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -23,6 +25,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
+
 # Column names of the survey's readings CSV and the raw-table column each feeds.
 READINGS_CSV_COLUMNS: Mapping[str, str] = {
     "Date": "obs_date",
@@ -35,28 +38,67 @@ READINGS_CSV_COLUMNS: Mapping[str, str] = {
 }
 
 
+_LISTED = "folder string, path string, file_name string, modified_at timestamp, length long"
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files directly inside each ``folder`` at ``location``."""
+    from pyarrow import fs
+
+    for batch in batches:
+        for folder, location in zip(*(column.to_pylist() for column in batch.columns)):
+            store, path = fs.FileSystem.from_uri(location)
+            files = [f for f in store.get_file_info(fs.FileSelector(path)) if f.type == fs.FileType.File]
+            base = location.rstrip("/")
+            for start in range(0, len(files), 10_000):
+                part = files[start:start + 10_000]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([folder] * len(part)), pa.array([f"{base}/{f.base_name}" for f in part]),
+                    pa.array([f.base_name for f in part]), pa.array([f.mtime for f in part], pa.timestamp("us", "UTC")),
+                    pa.array([f.size for f in part], pa.int64())],
+                    ["folder", "path", "file_name", "modified_at", "length"])
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the bytes of each file."""
+    from pyarrow import fs
+
+    for batch in batches:
+        for start in range(0, len(batch), CHUNK_ROWS):
+            part, content = batch.slice(start, CHUNK_ROWS), []
+            for path, name in zip(part.column("path").to_pylist(), part.column("file_name").to_pylist()):
+                store, folder = fs.FileSystem.from_uri(path[:-len(name) - 1])
+                with store.open_input_stream(f"{folder}/{name}") as file:
+                    content.append(file.read())
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(content, pa.binary())], [*part.schema.names, "content"])
+
+
 def read_image_tree(spark: SparkSession, root: str,
                     folders: Sequence[str] = tuple(CLASS_FOLDERS)) -> DataFrame:
     """Files directly inside ``root/<folder>`` as the photo table.
 
-    Listing is not recursive.  ``file_id`` is a 63-bit hash of the path, so it
-    is stable across runs.  Spark's file listing skips empty files and names
-    that start with ``_`` or ``.``.
+    Spark's own file sources skip empty files and names that start with ``_``
+    or ``.``, so tasks list the folders through the file system instead, one
+    folder each, and then read the files spread over all cores.  Listing is
+    not recursive; a missing folder fails the job.  ``file_id`` is a 63-bit
+    hash of folder and name, the same wherever the tree lies.
     """
-    frames = []
-    for folder in folders:
-        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "false")
-                 .load(f"{root.rstrip('/')}/{folder}")
-                 .select("path", "modificationTime", "length", "content"))
-        frames.append(files.withColumn("folder", F.lit(folder)))
-    tree = frames[0]
-    for f in frames[1:]:
-        tree = tree.unionByName(f)
-    name = F.element_at(F.split(F.col("path"), "/"), -1)
-    return tree.select(
-        F.xxhash64("path").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("file_id"),
-        "path", "folder", name.alias("file_name"),
-        F.col("modificationTime").alias("modified_at"), "length", "content")
+    ensure_workers_import()
+    places = spark.createDataFrame([(f, f"{root.rstrip('/')}/{f}") for f in folders], "folder string, location string")
+    listed = places.repartition(len(folders), "folder").mapInArrow(_list_folders, _LISTED)
+    files = spread_for_python(listed, "path").mapInArrow(_read_files, f"{_LISTED}, content binary")
+    return files.select(F.xxhash64("folder", "file_name").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("file_id"),
+                        "path", "folder", "file_name", "modified_at", "length", "content")
+
+
+def read_decoded_image_tree(spark: SparkSession, root: str,
+                            folders: Mapping[str, int] = CLASS_FOLDERS) -> DataFrame:
+    """Decode the photo files of ``root/<folder>``, labelled by folder.
+
+    Output has the columns of the decoded-photo table; ``decode_error`` tells
+    why a file is no complete photo.
+    """
+    return decode_images(list_images(read_image_tree(spark, root, tuple(folders)), folders))
 
 
 def read_readings_csv(spark: SparkSession, path: str, site_name: str = "unknown",
@@ -64,81 +106,32 @@ def read_readings_csv(spark: SparkSession, path: str, site_name: str = "unknown"
     """A readings CSV (header row, survey column names) as the raw readings table.
 
     All fields are read as text, so that severity tokens such as ``NA`` or
-    ``None`` reach the severity cleaning as typed, and are then cast.  The
-    CSV has no key: ``reading_id`` is Spark's monotonically increasing row id
-    of the read, unique within it and unchanged when the same files are read
-    with the same split size.
+    ``None`` reach the severity cleaning as typed, and are then cast.  The CSV
+    has no key: ``reading_id`` is a 63-bit hash of a line's fields and of its
+    number among equal lines, each of which is a reading of its own.  So it
+    does not depend on how lines are ordered or cut into files.  Equal lines
+    are counted before they are numbered, however many there are.
+
+    Quoted fields may hold line breaks, so one task reads each file; deliver a
+    large survey as many files in one folder.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("multiLine", True).option("escape", '"')
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     casts = {"sst_c": "double", "ph": "double", "latitude": "double", "longitude": "double"}
-    out = [F.col(f"`{src}`").alias(dst) for src, dst in columns.items()]
-    staged = raw.select(*out, F.col("_metadata.file_path").alias("__file"),
-                        F.col("_metadata.file_modification_time").alias("loaded_at"))
+    fields = list(columns.values())
+    lines = raw.select(*[F.col(f"`{src}`").alias(dst) for src, dst in columns.items()],
+                       F.col("_metadata.file_modification_time").alias("loaded_at"))
+    numbered = lines.groupBy(*fields).agg(F.count(F.lit(1)).alias("copies"), F.max("loaded_at").alias("loaded_at")) \
+        .withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
+    # A hash of several columns skips nulls, so each field goes in with its place.
+    keyed = F.xxhash64(F.to_json(F.struct(*fields, "number")))
     flag = F.lower(F.trim(F.col("marine_heatwave")))
-    return staged.select(
-        F.monotonically_increasing_id().alias("reading_id"),
+    return numbered.select(
+        keyed.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("reading_id"),
         F.lit(site_name).alias("site_name"), "obs_date",
         *[F.col(c).try_cast(t).alias(c) for c, t in casts.items()],
         F.when(flag.isin("true", "1", "yes"), F.lit(True))
          .when(flag.isin("false", "0", "no"), F.lit(False)).alias("marine_heatwave"),
         "bleaching_severity", F.lit(None).cast("string").alias("remarks"), "loaded_at")
-
-
-def _image_source_batches(batches):
-    """Spark's image rows (BGR or BGRA or gray, row-major) -> RGB pixel bytes."""
-    import numpy as np
-    import pandas as pd
-    for pdf in batches:
-        out = []
-        for file_id, path, folder, h, w, c, data in zip(
-                pdf["file_id"], pdf["path"], pdf["folder"], pdf["height"], pdf["width"],
-                pdf["channels"], pdf["data"]):
-            if h is None or h <= 0 or w <= 0 or data is None:
-                out.append((file_id, path, folder, None, None, None, "undecodable"))
-                continue
-            arr = np.frombuffer(data, dtype=np.uint8).reshape(h, w, c)
-            rgb = np.repeat(arr, 3, axis=2) if c == 1 else arr[:, :, 2::-1]
-            out.append((file_id, path, folder, int(h), int(w), np.ascontiguousarray(rgb).tobytes(), None))
-        yield pd.DataFrame(out, columns=["file_id", "path", "folder", "height", "width", "pixels",
-                                         "decode_error"]).astype({"height": "Int32", "width": "Int32"})
-
-
-def read_decoded_image_tree(spark: SparkSession, root: str,
-                            folders: Mapping[str, int] = CLASS_FOLDERS) -> DataFrame:
-    """Decode the photo files of ``root/<folder>`` with Spark's image source.
-
-    The image source reads every format the JVM can decode (JPEG, PNG, ...),
-    which suits camera folders of JPEG photos.  It returns BGR(A) or gray
-    pixels; they are turned into RGB here.  Output has the columns of the
-    decoded-photo table: ``file_id, path, label, height, width, pixels`` and
-    ``decode_error`` (``undecodable`` for files the source cannot read).
-    """
-    from pyspark.sql import types as T
-
-    from reefline.operators.images import folder_label, spread_for_python
-    from reefline.session import ensure_workers_import
-
-    frames = []
-    for folder in folders:
-        images = (spark.read.format("image").option("dropInvalid", "false")
-                  .load(f"{root.rstrip('/')}/{folder}")
-                  .select(F.col("image.origin").alias("path"), F.col("image.height").alias("height"),
-                          F.col("image.width").alias("width"), F.col("image.nChannels").alias("channels"),
-                          F.col("image.data").alias("data")))
-        frames.append(images.withColumn("folder", F.lit(folder)))
-    tree = frames[0]
-    for f in frames[1:]:
-        tree = tree.unionByName(f)
-    staged = tree.select(F.xxhash64("path").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("file_id"),
-                         "path", "folder", "height", "width", "channels", "data")
-    schema = T.StructType([
-        T.StructField("file_id", T.LongType()), T.StructField("path", T.StringType()),
-        T.StructField("folder", T.StringType()), T.StructField("height", T.IntegerType()),
-        T.StructField("width", T.IntegerType()), T.StructField("pixels", T.BinaryType()),
-        T.StructField("decode_error", T.StringType())])
-    ensure_workers_import()
-    decoded = spread_for_python(staged, "file_id").mapInPandas(_image_source_batches, schema)
-    return decoded.select("file_id", "path", folder_label(F.col("folder"), folders).alias("label"),
-                          "height", "width", "pixels", "decode_error")

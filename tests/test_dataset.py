@@ -1,5 +1,7 @@
 import math
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ def test_saved_splits_round_trip(spark, built, tmp_path):
     for split in ("Train", "Val"):
         loaded = dataset_io.load_split(spark, built.splits, split)
         assert sorted(loaded.collect()) == sorted(rows.where(F.col("split") == split).collect())
+        file = next(Path(dataset_io.split_location(built.splits, split).removeprefix("file:")).glob("*.parquet"))
+        assert set(pq.ParquetFile(file).read(["split"])["split"].to_pylist()) == {split}  # told by each file alone
     with pytest.raises(FileNotFoundError, match="Test"):
         dataset_io.load_split(spark, built.splits, "Test")
     target = str(tmp_path / "copy")
