@@ -26,11 +26,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefline.llm.membership import may_contain, slot_bitmap, slot_of, slots_for
+from reefline.llm.pieces import text_parts
 from reefline.llm.suffix_arrays import common_prefixes, suffix_array
 from reefline.session import ensure_workers_import, materialize, new_run_dir
 
@@ -64,16 +66,19 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def _steps(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, and where each text's begin and end; null is empty."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]], ends - ends[0]
+
+
+def _steps(data: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Bounded steps through the bytes of all texts.
 
     Each has its start, the bytes from there on, and for each string of ``length`` bytes
     whether it lies in one text, and its anchor.
     """
-    texts = texts.cast(pa.large_string()).fill_null("")
-    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
-    ends = ends - ends[0]
     first, last = ends[:-1], ends[1:] - length + 1  # strings of a text start from first up to last
     first, last = first[last > first], last[last > first]
     for start in range(0, len(data) - length + 1, STEP):
@@ -93,7 +98,7 @@ def anchor_counts(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]
     """The anchors of all strings, and how many places in the texts have each."""
     found = [np.zeros(0, np.uint64)]
     width = length - length // 2
-    for _, hashes, _, anchors in _steps(texts, length):
+    for _, hashes, _, anchors in _steps(*text_bytes(texts), length):
         # A place is an anchor when it is the smallest of some string around it.
         around = np.concatenate([np.zeros(width, np.uint64), anchors, np.zeros(width, np.uint64)])
         found.append(hashes[hashes == _sliding(around, width + 1, np.maximum)])
@@ -121,10 +126,8 @@ def pieces(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(2).cast(pa.large_string()).fill_null("")
-            ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-            data = memoryview(texts.buffers()[2] or b"")
-            for start, _, whole, values in _steps(texts, length):
+            data, ends = text_bytes(batch.column(2))
+            for start, _, whole, values in _steps(data, ends, length):
                 new = np.ones(len(values), bool)
                 new[1:] = (values[1:] != values[:-1]) | (whole[1:] != whole[:-1])
                 first = np.flatnonzero(new)
@@ -135,9 +138,9 @@ def pieces(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
                 place = PIECE * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
                 first, count = np.repeat(first, parts) + place, np.minimum(np.repeat(count, parts) - place, PIECE)
                 value = values[first].view(np.int64)
-                first = first + start + ends[0]
+                first = first + start
                 row = np.searchsorted(ends, first, "right") - 1
-                found = [bytes(data[a:b]) for a, b in zip(first.tolist(), (first + count + length - 1).tolist())]
+                found = [data[a:b].tobytes() for a, b in zip(first.tolist(), (first + count + length - 1).tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(value), pa.array([xxhash.xxh3_128_digest(f) for f in found], pa.binary()),
                      batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
@@ -226,6 +229,27 @@ def repeated_parts(found: DataFrame, repeated: DataFrame, length: int) -> DataFr
     return whole.unionByName(in_shards).unionByName(repeats_by_hash(picked.filter("crowded"), length))
 
 
+def _removed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """``doc_id, n_bytes, spans, kept`` from rows of ``doc_id, text`` and lists of spans."""
+    data, ends = text_bytes(batch.column(1))
+    found, rows = batch.column(2).flatten(), np.arange(len(batch))
+    row = np.repeat(rows, pc.list_value_length(batch.column(2)).fill_null(0).to_numpy())
+    # Texts lie one place apart here, so that spans never join over their borders.
+    first, last = _spans(*(found.field(side).to_numpy() + ends[row] + row for side in ("start", "end")))
+    row = np.searchsorted(ends[:-1] + rows, first, "right") - 1
+    changes = np.zeros(len(data) + 1, np.int8)
+    np.add.at(changes, first - row, 1)
+    np.add.at(changes, last - row, -1)
+    stays = np.cumsum(changes[:-1], dtype=np.int8) == 0
+    kept_ends = np.concatenate([[0], np.cumsum(stays)])[ends].astype(np.int32)
+    spans = pa.StructArray.from_arrays([pa.array(side - ends[row] - row) for side in (first, last)], ["start", "end"])
+    return pa.RecordBatch.from_arrays(
+        [batch.column(0), pa.array(np.diff(ends)),
+         pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32), spans),
+         pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(kept_ends), pa.py_buffer(data[stays])])],
+        ["doc_id", "n_bytes", "spans", "kept"])
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, n_bytes, spans, kept``: each text's repeated ``spans`` of bytes, and what is left of it."""
     ensure_workers_import()
@@ -233,24 +257,19 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     repeated = materialize(repeated_anchors(docs, length))
     pieces(docs, repeated, length).write.parquet(folder)
     found = docs.sparkSession.read.parquet(folder)
-    places = found.select("digest", "id", "key", "start", F.octet_length("piece").alias("size"))
-    spans = places.join(repeated_parts(found, repeated, length), "digest").groupBy("id", "key").agg(F.collect_list(F.struct(
-        (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.coalesce("last", "size")).alias("end"))).alias("spans"))
+    places = found.select("digest", "id", "key", "start", F.octet_length("piece").cast("long").alias("size"))
+    # One row for each different piece, or the parts of a common one would multiply with its places.
+    parts = repeated_parts(found, repeated, length).groupBy("digest").agg(
+        F.max(F.col("last").isNull()).alias("whole"), F.collect_list(F.struct("first", "last")).alias("parts"))
+    parts = parts.withColumn("parts", F.when(~F.col("whole"), F.col("parts")))
+    spans = places.join(parts, "digest").select("id", "key", F.when(
+        F.col("whole"), F.array(F.struct(F.col("start"), (F.col("start") + F.col("size")).alias("end")))).otherwise(F.transform(
+            "parts", lambda part: F.struct((F.col("start") + part["first"]).alias("start"), (F.col("start") + part["last"]).alias("end"))
+        )).alias("spans")).groupBy("id", "key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, merged, kept = [], [], []
-            for text, found in zip(batch.column(1), batch.column(2)):
-                data = (text.as_py() or "").encode()
-                starts, ends = (np.array([s[side] for s in found.as_py() or []], np.int64) for side in ("start", "end"))
-                starts, ends = (side.tolist() for side in _spans(starts, ends))
-                sizes.append(len(data))
-                merged.append([{"start": a, "end": b} for a, b in zip(starts, ends)])
-                kept.append(b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)])))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()),
-                 pa.array(merged, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "spans", "kept"])
+            yield from map(_removed, text_parts(batch, batch.column(1)))
 
     joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *document_key()).join(spans, ["id", "key"], "left")
     return joined.select("doc_id", "text", "spans").mapInArrow(

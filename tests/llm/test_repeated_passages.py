@@ -82,7 +82,7 @@ def test_texts_longer_than_a_step(spark, monkeypatch):
     steps = []
     for step in (700, 1 << 20):
         monkeypatch.setattr(repeated_passages, "STEP", step)
-        parts = list(repeated_passages._steps(pa.array(["ab", text, None, text[:500]]), 20))
+        parts = list(repeated_passages._steps(*repeated_passages.text_bytes(pa.array(["ab", text, None, text[:500]])), 20))
         steps.append((np.concatenate([p[2] for p in parts]), np.concatenate([p[3] for p in parts])))
     assert len(parts) == 1 and all(np.array_equal(a, b) for a, b in zip(*steps))
     assert steps[0][0].sum() == 2981 + 481
