@@ -206,6 +206,7 @@ def augmentation_parameters(df: DataFrame, seed: int = SEED, epoch: int = 0,
 # Step names a chain may contain, in the order the training chain applies them.
 TRAIN_STEPS = ("resize", "hflip", "vflip", "rotate", "jitter", "tensor")
 EVAL_STEPS = ("resize", "tensor")
+_RANDOM_STEPS = ("hflip", "vflip", "rotate", "jitter")
 
 
 def _apply(step: str, img: np.ndarray, row: dict, size: int) -> np.ndarray:
@@ -223,22 +224,34 @@ def _apply(step: str, img: np.ndarray, row: dict, size: int) -> np.ndarray:
     raise ValueError(f"unknown image step {step!r}")
 
 
+def _input_image(row: dict, raw_input: bool) -> np.ndarray | None:
+    """The row's photo as an RGB array; None without pixels."""
+    data = row["data" if raw_input else "pixels"]
+    if not data:
+        return None
+    height, width = int(row["height"]), int(row["width"])
+    if raw_input:
+        return imaging.raw_to_rgb(height, width, int(row["channels"]), data)
+    return np.frombuffer(data, dtype=np.uint8).reshape(height, width, 3)
+
+
 def _chain_batches(batches, steps, output, size, encoder, raw_input, passthrough):
     for pdf in batches:
         records = pdf.to_dict("records")
         for start in range(0, len(records), CHUNK_ROWS):
             out = []
             for row in records[start:start + CHUNK_ROWS]:
-                if raw_input:
-                    img = imaging.raw_to_rgb(row["height"], row["width"], row["channels"], row["data"])
-                else:
-                    img = np.frombuffer(row["pixels"], dtype=np.uint8).reshape(
-                        row["height"], row["width"], 3)
+                rec = {k: row[k] for k in passthrough}
+                img = _input_image(row, raw_input)
+                if img is None:
+                    out.append(rec | dict.fromkeys(_OUTPUT_COLUMNS[output]))
+                    continue
                 for step in steps:
                     if step == "tensor":
                         break
+                    if step in _RANDOM_STEPS and not row.get("augment", True):
+                        continue
                     img = _apply(step, img, row, size)
-                rec = {k: row[k] for k in passthrough}
                 if output == "pixels":
                     rec.update(height=img.shape[0], width=img.shape[1], pixels=img.tobytes())
                 else:
@@ -262,13 +275,12 @@ _OUTPUT_FIELDS = {
                T.StructField("tensor", T.ArrayType(T.FloatType()))],
     "embedding": [T.StructField("embedding", T.ArrayType(T.FloatType()))],
 }
-_PARAM_COLUMNS = ("hflip", "vflip", "angle", "brightness", "contrast", "brightness_first")
+_PARAM_COLUMNS = ("augment", "hflip", "vflip", "angle", "brightness", "contrast", "brightness_first")
 
 
 def transform_images(df: DataFrame, steps: Sequence[str], output: str = "pixels",
                      keep: Sequence[str] = ("file_id",), size: int = imaging.MODEL_SIZE,
-                     encoder: str | None = None, raw_input: bool = False,
-                     spread: bool = False) -> DataFrame:
+                     encoder: str | None = None, raw_input: bool = False) -> DataFrame:
     """Run a chain of image steps as one Arrow-batched stage.
 
     ``df`` holds decoded images (``height``, ``width``, ``pixels``) or, with
@@ -277,8 +289,9 @@ def transform_images(df: DataFrame, steps: Sequence[str], output: str = "pixels"
     the chain has random steps.  ``output`` is ``pixels`` (RGB bytes),
     ``tensor`` (normalized channel-first floats) or ``embedding`` (128 values
     from ``encoder``, the grid encoder when None).  ``keep`` columns pass
-    through unchanged.  With ``spread``, ``df`` is a file scan with narrow
-    steps only and is spread over the cores first (see ``spread_for_python``).
+    through unchanged.  Rows whose ``augment`` column is false skip the random
+    steps, and rows without pixels get null outputs.  The stage is narrow:
+    pixels stay in the task that read them.
     """
     steps = tuple(steps)
     image_cols = ["height", "width", "channels", "data"] if raw_input else ["height", "width", "pixels"]
@@ -292,4 +305,4 @@ def transform_images(df: DataFrame, steps: Sequence[str], output: str = "pixels"
         return _chain_batches(batches, steps, output, size, encoder, raw_input, keep)
 
     ensure_workers_import()
-    return (spread_for_python(narrow, keep[0]) if spread else narrow).mapInPandas(run, schema)
+    return narrow.mapInPandas(run, schema)

@@ -103,6 +103,22 @@ def stratified_split(df: DataFrame, key: str, tag: str, label_col: str = "label"
             .drop("__h", "__idx"))
 
 
+def with_split(df: DataFrame, split: DataFrame, key: str, tag: str, label_col: str = "label",
+               seed: int = SEED) -> DataFrame:
+    """Add the ``split`` column of a ``stratified_split`` to wide rows without moving them.
+
+    ``split`` is the split of the rows' ``key`` and label alone.  A label's Val
+    rows are those up to some draw, so one limit per label tells each row's side.
+    """
+    draw = F.struct(draw_hash(seed, tag, key).alias("draw"), F.col(key).alias("key"))
+    limits = split.where(F.col("split") == VAL).groupBy(label_col).agg(F.max(draw).alias("limit")).collect()
+    side = F.lit(TRAIN)
+    for row in limits:
+        limit = F.struct(F.lit(row["limit"]["draw"]).alias("draw"), F.lit(row["limit"]["key"]).alias("key"))
+        side = F.when((F.col(label_col) == row[label_col]) & (draw <= limit), F.lit(VAL)).otherwise(side)
+    return df.withColumn("split", side)
+
+
 def pool_sizes(split_df: DataFrame, label_col: str = "label") -> dict[tuple, int]:
     """Rows per (label, split) of a split table."""
     return {(r[0], r[1]): r[2] for r in split_df.groupBy(label_col, "split").count().collect()}

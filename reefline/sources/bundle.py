@@ -40,3 +40,18 @@ def load_bundle(spark: SparkSession, location: str) -> tuple[DataFrame, dict[str
     except AnalysisException as err:
         raise BundleNotFoundError(f"no model bundle at {location}") from err
     return params, meta
+
+
+def save_threshold(threshold: DataFrame, location: str) -> None:
+    """Add a calibrated decision threshold (one row, ``threshold``) to a bundle."""
+    threshold.select(F.col("threshold").cast("double"), F.current_timestamp().alias("calibrated_at")) \
+        .write.mode("append").parquet(f"{location}/thresholds")
+
+
+def load_threshold(spark: SparkSession, location: str) -> float:
+    """The threshold that a bundle was last calibrated to."""
+    try:
+        row = spark.read.parquet(f"{location}/thresholds").orderBy(F.desc("calibrated_at")).first()
+    except AnalysisException as err:
+        raise BundleNotFoundError(f"no calibrated threshold in the model bundle at {location}") from err
+    return row["threshold"]

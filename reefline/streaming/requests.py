@@ -25,7 +25,7 @@ PREDICTION_SCHEMA = T.StructType([
 ])
 
 
-def _distinct_request_stream(spark, source, max_files_per_trigger):
+def distinct_request_stream(spark, source, max_files_per_trigger):
     reader = spark.readStream.schema(SCORING_REQUESTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -40,7 +40,7 @@ def start_triage_stream(spark: SparkSession, source: str, out: str, checkpoint:
 
     The file sink's own log makes the output exactly-once across restarts.
     """
-    tagged = Q.with_features(_distinct_request_stream(spark, source, max_files_per_trigger),
+    tagged = Q.with_features(distinct_request_stream(spark, source, max_files_per_trigger),
                              N.env_stats(arrays)).select("request_id", "received_at", "status", "features")
     writer = tagged.writeStream.format("parquet").option("checkpointLocation", checkpoint) \
         .option("path", out).outputMode("append")
@@ -62,7 +62,7 @@ def start_prediction_stream(spark: SparkSession, source: str, table: str, checkp
                             encoder: str | None = None, max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Start the stream answering each distinct request as the batch job does."""
-    requests = _distinct_request_stream(spark, source, max_files_per_trigger)
+    requests = distinct_request_stream(spark, source, max_files_per_trigger)
     stats = N.env_stats(arrays)
     params = N.broadcast_params(spark, arrays)
 

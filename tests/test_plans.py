@@ -59,3 +59,21 @@ def test_request_reports_never_shuffle_image_bytes(spark, sf001):
             assert "EvalPython" not in plan and "MapInPandas" not in plan
         exchanges = [line for line in plan.splitlines() if "Exchange" in line]
         assert exchanges and not any("image" in line for line in exchanges), exchanges
+
+
+def test_decoded_pixels_are_never_shuffled(spark, sf001):
+    from reefline.plans import images, training
+    outputs = dataset.build_dataset_tables(spark, sf001)
+    jobs = [job(spark, sf001) for job in (images.embed_images, images.resize_images, images.flip_images,
+                                          images.rotate_images, images.color_jitter_images,
+                                          images.normalize_image_tensors, images.augment_training_images)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        jobs.append(training.image_embeddings(spark, outputs, dataset.read_dataset(spark, outputs)))
+        plans = [job._jdf.queryExecution().executedPlan().toString() for job in jobs]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for plan in plans:
+        assert "MapInPandas" in plan
+        # Below the image stage, rows come straight from the scan.
+        assert "Exchange" not in plan[plan.index("MapInPandas"):plan.index("Scan parquet", plan.index("MapInPandas"))]

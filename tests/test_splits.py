@@ -75,3 +75,10 @@ def test_shuffle_and_batches(spark):
 def test_a_class_without_rows_fails_the_split(spark):
     with pytest.raises(S.SplitError):
         S.stratified_split(_table(spark, {1: 5}), "id", "t", expected=(0, 1))
+
+
+def test_wide_rows_get_the_split_of_their_keys(spark):
+    rows = spark.range(500).select(F.col("id"), (F.col("id") % 3).cast("int").alias("label"))
+    split = S.stratified_split(rows, "id", "tag")
+    wide = S.with_split(rows.withColumn("pixels", F.lit("x")), split, "id", "tag")
+    assert {r.id: r.split for r in wide.collect()} == {r.id: r.split for r in split.collect()}
