@@ -38,7 +38,7 @@ from reefline.session import ensure_workers_import, materialize, new_run_dir
 
 LENGTH = 200
 #: Bytes whose strings get their anchors at a time.
-STEP = 1 << 20
+STEP = 1 << 18
 #: Strings in a piece at most, so that runs of one character give equal pieces.
 PIECE = 1000
 #: Bytes of pieces in a shard, on average.
@@ -108,8 +108,8 @@ def anchor_counts(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]
 def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
     """``anchor`` of all those that more than one place has."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            anchors, places = anchor_counts(batch.column(0), length)
+        for texts in (part for batch in batches for part in text_parts(batch.column(0), batch.column(0))):
+            anchors, places = anchor_counts(texts, length)
             yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(places)], ["anchor", "places"])
 
     counts = docs.select("text").mapInArrow(count, "anchor long, places long")
@@ -125,7 +125,7 @@ def pieces(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
     bitmap = slot_bitmap(anchors.select(F.col("anchor").bitwiseAND(F.lit(size - 1))), size)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_parts(whole, whole.column(2))):
             data, ends = text_bytes(batch.column(2))
             for start, _, whole, values in _steps(data, ends, length):
                 new = np.ones(len(values), bool)
