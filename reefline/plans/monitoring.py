@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefline.functions import scores as S
+from reefline.operators import drift
 from reefline.operators import leakage as L
 from reefline.operators import metrics as M
 from reefline.operators import readings as R
 from reefline.operators import requests as Q
+from reefline.operators import sites
+from reefline.operators.features import RAW_FEATURES
 from reefline.plans import dataset as D
 from reefline.plans.readings import DISTINCT_READINGS_SQL
 from reefline.sources.tables import read_table
@@ -19,6 +22,52 @@ from reefline.sources.tables import read_table
 MIN_SCORES_FOR_FLAG = 3
 AGREEMENT_FLAG_BELOW = 0.5
 
+# Reference SQL (DuckDB dialect) of the weekly heat stress of each site.
+SITE_HEAT_STRESS_SQL = DISTINCT_READINGS_SQL + """
+, r AS (SELECT site_name, date_trunc('week', obs_day)::DATE AS week_start, month(obs_day) AS month, sst_c, label
+        FROM c WHERE reason IS NULL),
+b AS (SELECT site_name, max(mean) AS baseline
+      FROM (SELECT site_name, month, avg(sst_c) AS mean FROM r GROUP BY ALL) GROUP BY site_name),
+w AS (SELECT site_name, week_start, count(*) AS n_readings, count(*) FILTER (WHERE label = 1) AS n_bleached,
+             avg(sst_c) AS mean_sst
+      FROM r GROUP BY ALL)
+SELECT w.*, baseline,
+       sum(CASE WHEN mean_sst - baseline >= 0.999999 THEN mean_sst - baseline ELSE 0 END) OVER (
+         PARTITION BY site_name ORDER BY week_start
+         RANGE BETWEEN INTERVAL 77 DAYS PRECEDING AND CURRENT ROW) AS heating_weeks
+FROM w JOIN b USING (site_name)
+"""
+
+# Reference SQL of the distance between the readings' and the ready requests' sensor values.
+REQUEST_INPUT_DRIFT_SQL = DISTINCT_READINGS_SQL + """
+, q AS (SELECT DISTINCT ON (request_id) * FROM scoring_requests),
+v AS (
+  SELECT true AS is_reading, unnest([
+    {'feature': 'sst', 'value': sst_c}, {'feature': 'ph', 'value': ph}, {'feature': 'lat', 'value': latitude},
+    {'feature': 'lon', 'value': longitude}, {'feature': 'month', 'value': month(obs_day)::DOUBLE},
+    {'feature': 'heatwave', 'value': marine_heatwave::INTEGER::DOUBLE}], recursive := true)
+  FROM c WHERE reason IS NULL
+  UNION ALL
+  SELECT false, unnest([
+    {'feature': 'sst', 'value': sst_c}, {'feature': 'ph', 'value': ph}, {'feature': 'lat', 'value': latitude},
+    {'feature': 'lon', 'value': longitude}, {'feature': 'month', 'value': month::DOUBLE},
+    {'feature': 'heatwave', 'value': marine_heatwave::INTEGER::DOUBLE}], recursive := true)
+  FROM q WHERE NOT coalesce(image IS NULL OR sst_c IS NULL OR isnan(sst_c) OR ph IS NULL OR isnan(ph)
+    OR latitude IS NULL OR isnan(latitude) OR longitude IS NULL OR isnan(longitude)
+    OR month IS NULL OR month NOT BETWEEN 1 AND 12 OR marine_heatwave IS NULL
+    OR image.channels IS NULL OR image.channels NOT IN (1, 3, 4) OR image.data IS NULL OR image.height IS NULL
+    OR image.width IS NULL OR octet_length(image.data) <> image.height::BIGINT * image.width * image.channels, TRUE)),
+t AS (
+  SELECT feature, count(*) FILTER (WHERE is_reading) OVER (PARTITION BY feature) AS n_readings,
+         count(*) FILTER (WHERE NOT is_reading) OVER (PARTITION BY feature) AS n_requests,
+         count(*) FILTER (WHERE is_reading) OVER (PARTITION BY feature ORDER BY value) AS readings,
+         count(*) FILTER (WHERE NOT is_reading) OVER (PARTITION BY feature ORDER BY value) AS requests
+  FROM v WHERE NOT isnan(value))
+SELECT feature, any_value(n_readings) AS n_readings, any_value(n_requests) AS n_requests,
+       max(abs(readings / n_readings - requests / n_requests)) AS distance
+FROM t GROUP BY feature
+"""
+
 # Reference SQL (DuckDB dialect) of the daily request intake profile.
 REQUEST_INTAKE_PROFILE_SQL = """
 WITH r AS (
@@ -122,3 +171,26 @@ def request_intake_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     than a minute after they were sent points at a failing client or network.
     """
     return Q.intake_profile(read_table(spark, data_dir, "scoring_requests"))
+
+
+def site_heat_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degree heating weeks of each reef site, week by week, beside the bleaching seen there.
+
+    Corals bleach after weeks of water warmer than the warmest month they are
+    used to; this shows where such heat has been building up.
+    """
+    return sites.heat_stress(R.clean_readings(read_table(spark, data_dir, "ocean_readings")))
+
+
+def request_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor input: how far scored requests have drifted from the readings learned from.
+
+    A model is only trusted on inputs like those it learned from; a distance
+    that rises towards 1 says that requests now come from other waters or
+    seasons, or in other units.
+    """
+    clean = R.clean_readings(read_table(spark, data_dir, "ocean_readings"))
+    ready = (read_table(spark, data_dir, "scoring_requests").where(Q.request_status() == Q.READY)
+             .select("request_id", *Q.REQUEST_FEATURE_COLUMNS.values()).distinct())
+    return drift.distribution_distances(clean, ready, RAW_FEATURES, other_columns=Q.REQUEST_FEATURE_COLUMNS) \
+        .withColumnsRenamed({"n_one": "n_readings", "n_other": "n_requests"})
