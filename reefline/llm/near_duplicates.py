@@ -12,12 +12,13 @@ that agree on any half of both sides meets in a table.
 Documents with equal sets count as one from the start.  Within a table's bucket, documents
 are compared with its smallest one, and those linked with it leave the bucket.  A document
 that is linked with one of them has a similarity of 0.6 or more with the smallest, as
-distances add up.  What remains is compared with representatives of its own, until all in
-the bucket are within 0.6 of one document or none remain.  A large group of near copies thus
-gives few pairs for each of its rows; only documents that share a bucket without being
-linked are compared with each other.  Documents within reach of 0.6 form clusters, and what
-is still apart in a cluster is compared in blocks of bounded size.  All links are confirmed
-on full sets, and none between documents that meet in a table is missed.
+distances add up.  A large group of near copies thus gives one pair for each of its rows.
+
+What remains of a bucket is compared as a whole: its documents, not their pairs, are sent to
+blocks of bounded size, and a block returns one link for each document at most.  Buckets that
+hold the same documents are compared once.  Documents within reach of 0.6 form clusters, and
+what is still apart in a cluster is compared in such blocks too.  All links are confirmed on
+full sets, and none between documents that meet in a table is missed.
 
 Words are stretches without ASCII white space, with A-Z in lower case.  A text with fewer
 words than a shingle is one shingle; without words, or null, it is linked with nothing.
@@ -46,10 +47,7 @@ from reefline.session import materialize
 #: in a table with probability 0.998, those of 0.85 with 0.9998.
 HALVES = 10
 VALUES = 3
-#: Representatives of what remains in a bucket after its smallest document.  Each further
-#: round takes this many times more, so that rounds stay few however large a bucket is.
-REPRESENTATIVES = 16
-#: Documents in a block when the rest of a cluster is compared.
+#: Documents in a block when the rest of a bucket or of a cluster is compared.
 BLOCK = 256
 #: Shingles hashed at a time: few enough for the CPU's caches.
 _STEP = 100_000
@@ -163,34 +161,53 @@ def compared(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
         "a", "b", (100 * F.col("common") >= 80 * union).alias("linked"))
 
 
-def near_pairs(docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
-    """``a, b, linked`` of documents with a similarity of 0.6 or more that share a bucket of ``rows``.
+def near_pairs(docs: DataFrame, rows: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a, b, linked`` of a bucket's smallest document with others of a similarity of 0.6 or more.
 
-    Two linked documents of a bucket are a pair here, or both are in pairs with a third one.
+    Also ``key, doc_id``: what is left of the buckets of ``rows`` that hold others.
     """
     shared = rows.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).filter("a < last")
     met = materialize(rows.join(shared, "key").filter("doc_id != a").select("key", "a", F.col("doc_id").alias("b")))
-    found = near = materialize(compared(docs, materialize(met.select("a", "b").distinct()), width))
+    near = materialize(compared(docs, materialize(met.select("a", "b").distinct()), width))
     # Documents leave a bucket only when linked: nearer ones can be linked with others out of reach.
     left = met.join(near, ["a", "b"], "left").filter("linked IS NULL OR NOT linked").select(
         "key", F.col("b").alias("doc_id"), F.col("linked").isNull().alias("far"))
-    most = REPRESENTATIVES
-    while True:
-        counts = left.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.count_if("far").alias("n_far"))
-        left = materialize(left.join(counts.filter("n > 1 AND n_far > 0").drop("n"), "key"))
-        if left.isEmpty():
-            return found
-        place = F.when(F.col("n_far") <= most, F.col("doc_id")).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(most)))
-        chosen = materialize(left.filter("far").groupBy("key", place.alias("place")).agg(
-            F.min("doc_id").alias("first")).select("key", "first"))
-        met = left.join(chosen, "key").filter("doc_id != first").select(
-            "key", "doc_id", "n_far", F.least("doc_id", "first").alias("a"), F.greatest("doc_id", "first").alias("b"))
-        near = materialize(compared(docs, materialize(met.select("a", "b").distinct()), width))
-        found = found.unionByName(near)
-        settled = met.filter(F.col("n_far") > most).join(near.filter("linked"), ["a", "b"]).select("key", "doc_id")
-        settled = settled.unionByName(chosen.withColumnRenamed("first", "doc_id"))
-        left = left.filter(F.col("n_far") > most).join(settled, ["key", "doc_id"], "left_anti").drop("n_far")
-        most *= REPRESENTATIVES
+    counts = left.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.count_if("far").alias("n_far"))
+    return near, left.join(counts.filter("n > 1 AND n_far > 0").select("key"), "key").select("key", "doc_id")
+
+
+def links_in_bucket(table: pa.Table) -> pa.Table:
+    """Links that join the same documents as all links between those of a block do."""
+    ids = table["id"].to_numpy()
+    lists = table["shingles"].combine_chunks()
+    ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    sizes = np.diff(ends)
+    distinct, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    mark, group = np.zeros(len(distinct), np.int64), np.arange(len(ids))
+    for row in range(len(ids)):
+        own = places[ends[row]:ends[row + 1]]
+        mark[own] = 1
+        common = np.add.reduceat(mark[places], ends[:-1])
+        mark[own] = 0
+        found = np.unique(group[100 * common >= 80 * (sizes + sizes[row] - common)])
+        if len(found) > 1:
+            group[np.isin(group, found)] = found[0]
+    joined = np.flatnonzero(group != np.arange(len(ids)))
+    return pa.table({"a": ids[joined], "b": ids[group[joined]]})
+
+
+def links_in_buckets(docs: DataFrame, left: DataFrame, width: int) -> DataFrame:
+    """Links ``a, b`` between the documents that are left together in a bucket of ``key, doc_id``."""
+    left = materialize(left)
+    members = left.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *[
+        F.bit_xor(F.xxhash64("doc_id", F.lit(salt))).alias(f"hash{salt}") for salt in (1, 2)])
+    once = members.groupBy("n", "hash1", "hash2").agg(F.min("key").alias("key")).select("key", "n")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    placed = left.join(once, "key").withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    pairs = placed.select("key", F.col("doc_id").alias("id"), F.explode(F.transform(
+        F.sequence(F.lit(0), blocks - 1), lambda j: F.struct(F.least("own", j).alias("i"), F.greatest("own", j).alias("j")))).alias("pair"))
+    sets = _sets_of(docs, left.select("doc_id"), width)
+    return pairs.join(sets, "id").groupBy("key", "pair").applyInArrow(links_in_bucket, "a long, b long")
 
 
 def links_in_block(table: pa.Table) -> pa.Table:
@@ -256,8 +273,8 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     signed = materialize(signatures(docs, width))
     classes = materialize(signed.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("halves").alias("halves")))
-    near = near_pairs(docs, table_rows(classes), width)
-    links = near.filter("linked").select("a", "b")
+    near, left = near_pairs(docs, table_rows(classes), width)
+    links = materialize(near.filter("linked").select("a", "b").unionByName(links_in_buckets(docs, left, width)))
     more = materialize(links_within_reach(docs, near, connected_components(links), width))
     groups = connected_components(links.unionByName(more))
     found = materialize(classes.join(groups, F.col("doc_id") == F.col("node"), "left").select(

@@ -31,7 +31,11 @@ TEXT_BYTES = 1 << 22
 
 
 def text_parts(rows: pa.RecordBatch | pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
-    """``rows`` in parts whose ``texts`` have a bounded size."""
+    """``rows`` in parts whose ``texts`` have a bounded size.
+
+    Memory that Arrow keeps for later use is returned at the end: workers live on, and what
+    they hold adds up from one job to the next.
+    """
     total = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64))
     start = 0
     while start < len(texts):
@@ -40,6 +44,7 @@ def text_parts(rows: pa.RecordBatch | pa.Array, texts: pa.Array) -> Iterator[pa.
         # A copy, as Arrow's string functions misread a slice that was cast.
         yield rows.take(pa.array(np.arange(start, end)))
         start = end
+    pa.default_memory_pool().release_unused()
 
 
 class ByteLevelEncoder:

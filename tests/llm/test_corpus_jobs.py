@@ -97,7 +97,7 @@ def test_near_duplicates_in_a_crowded_bucket(spark, monkeypatch):
             words[int(random.integers(0, 120))] = f"new{i}"
             words[int(random.integers(0, 120))] = f"other{i}"
     monkeypatch.setattr(near_duplicates, "table_rows", lambda classes: classes.select("doc_id", F.lit(0).alias("key")))
-    monkeypatch.setattr(near_duplicates, "REPRESENTATIVES", 3)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
     found = near_duplicates.near_duplicates(documents(spark, rows), 2).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == groups_by_force(rows, 2)
 
