@@ -44,7 +44,7 @@ class SplitError(ValueError):
     """A stratum is too small to split, or a class is missing."""
 
 
-def _lookup(keys: Column | list[Column], mapping: Mapping, default=None) -> Column:
+def lookup(keys: Column | list[Column], mapping: Mapping, default=None) -> Column:
     """CASE expression mapping a (tuple of) key value(s) to a literal."""
     expr = None
     for k, v in mapping.items():
@@ -95,7 +95,7 @@ def stratified_split(df: DataFrame, key: str, tag: str, label_col: str = "label"
     hashed = df.withColumn("__h", draw_hash(seed, tag, key))
     bits = bucket_bits(max(counts.values(), default=0))
     indexed = dense_index(hashed, [label_col], ["__h", key], hash_bucket(F.col("__h"), bits), "__idx")
-    k = _lookup(F.col(label_col), n_val, 0)
+    k = lookup(F.col(label_col), n_val, 0)
     return (indexed
             .withColumn("split", F.when(F.col("__idx") < k, F.lit(VAL)).otherwise(F.lit(TRAIN)))
             .withColumn("pool_index", F.when(F.col("__idx") < k, F.col("__idx"))
@@ -139,7 +139,7 @@ def pair_by_draw(items: DataFrame, pool: DataFrame, item_key: str, pool_key: str
     """
     sizes = dict(sizes) if sizes is not None else pool_sizes(pool, label_col)
     keys = [F.col(label_col), F.col("split")]
-    size = _lookup(keys, sizes, None)
+    size = lookup(keys, sizes, None)
     drawn = items.withColumn("__size", size)
     if item_strata is not None and set(item_strata) <= set(sizes):
         unpaired = 0
@@ -169,7 +169,7 @@ def draw_per_label(pool: DataFrame, key: str, n: int, seed: int = SEED, tag: str
         draws = part if draws is None else draws.unionByName(part)
     if draws is None:
         return indexed.select(label_col, F.lit(0).alias("draw"), key).limit(0)
-    sizes = _lookup(F.col(label_col), counts, None)
+    sizes = lookup(F.col(label_col), counts, None)
     positioned = draws.withColumn("__idx", F.pmod(draw_hash(seed, tag, label_col, "draw"), sizes))
     return positioned.join(indexed.select(label_col, "__idx", key), [label_col, "__idx"]) \
         .select(label_col, "draw", key)
