@@ -11,11 +11,11 @@ so no batch holds more than ``CHUNK_ROWS`` of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -209,7 +209,15 @@ EVAL_STEPS = ("resize", "tensor")
 _RANDOM_STEPS = ("hflip", "vflip", "rotate", "jitter")
 
 
-def _apply(step: str, img: np.ndarray, row: dict, size: int) -> np.ndarray:
+#: A step by name, or any function from an RGB array to another.
+Step = str | Callable[[np.ndarray], np.ndarray]
+#: A function from a normalized tensor to 128 values, or the location of an ONNX model.
+Encoder = str | Callable[[np.ndarray], np.ndarray]
+
+
+def _apply(step: Step, img: np.ndarray, row: dict, size: int) -> np.ndarray:
+    if callable(step):
+        return step(img)
     if step == "resize":
         return imaging.resize(img, size, size)
     if step == "hflip":
@@ -278,9 +286,15 @@ _OUTPUT_FIELDS = {
 _PARAM_COLUMNS = ("augment", "hflip", "vflip", "angle", "brightness", "contrast", "brightness_first")
 
 
-def transform_images(df: DataFrame, steps: Sequence[str], output: str = "pixels",
+def load_encoder(spark: SparkSession, location: str) -> imaging.OnnxEncoder:
+    """The ONNX encoder stored at ``location``, read once and shipped to the workers."""
+    files = spark.read.format("binaryFile").load(location).select("content").collect()
+    return imaging.OnnxEncoder(bytes(files[0]["content"]))
+
+
+def transform_images(df: DataFrame, steps: Sequence[Step], output: str = "pixels",
                      keep: Sequence[str] = ("file_id",), size: int = imaging.MODEL_SIZE,
-                     encoder: str | None = None, raw_input: bool = False) -> DataFrame:
+                     encoder: Encoder | None = None, raw_input: bool = False) -> DataFrame:
     """Run a chain of image steps as one Arrow-batched stage.
 
     ``df`` holds decoded images (``height``, ``width``, ``pixels``) or, with
@@ -288,12 +302,15 @@ def transform_images(df: DataFrame, steps: Sequence[str], output: str = "pixels"
     ``data``), plus the parameter columns of ``augmentation_parameters`` when
     the chain has random steps.  ``output`` is ``pixels`` (RGB bytes),
     ``tensor`` (normalized channel-first floats) or ``embedding`` (128 values
-    from ``encoder``, the grid encoder when None).  ``keep`` columns pass
-    through unchanged.  Rows whose ``augment`` column is false skip the random
+    from ``encoder``, the grid encoder when None; another number of values fails
+    the job).  Steps and encoder can be the caller's own functions, which are
+    shipped to the workers.  ``keep`` columns pass through unchanged.  Rows whose ``augment`` column is false skip the random
     steps, and rows without pixels get null outputs.  The stage is narrow:
     pixels stay in the task that read them.
     """
     steps = tuple(steps)
+    if isinstance(encoder, str):
+        encoder = load_encoder(df.sparkSession, encoder)
     image_cols = ["height", "width", "channels", "data"] if raw_input else ["height", "width", "pixels"]
     params = [c for c in _PARAM_COLUMNS if c in df.columns]
     narrow = df.select(*dict.fromkeys([*keep, *image_cols, *params]))

@@ -8,6 +8,8 @@ These are the per-image helpers that the Spark image jobs
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -147,23 +149,28 @@ def grid_embedding(tensor: np.ndarray) -> np.ndarray:
     return np.concatenate(feats).astype(np.float32)
 
 
-_ONNX_SESSIONS: dict[str, object] = {}
+@lru_cache(maxsize=2)
+def _onnx_session(model: bytes):
+    """The session of an ONNX model, created once per worker."""
+    import onnxruntime
 
+    return onnxruntime.InferenceSession(model, providers=["CPUExecutionProvider"])
 
-def onnx_embedding(model_path: str, tensor: np.ndarray) -> np.ndarray:
-    """Embedding from an ONNX image encoder; the session is created once per worker."""
-    session = _ONNX_SESSIONS.get(model_path)
-    if session is None:
-        import onnxruntime
-        session = onnxruntime.InferenceSession(model_path, providers=["CPUExecutionProvider"])
-        _ONNX_SESSIONS[model_path] = session
-    name = session.get_inputs()[0].name
-    out = session.run(None, {name: tensor[None, ...].astype(np.float32)})[0]
-    return np.asarray(out, dtype=np.float32).reshape(-1)
 
+@dataclass(frozen=True)
+class OnnxEncoder:
+    """An ONNX image encoder that carries its model to the workers."""
+    model: bytes
 
-def embed(tensor: np.ndarray, encoder: str | None = None) -> np.ndarray:
-    """128-value embedding: the grid encoder, or an ONNX encoder file."""
-    if encoder:
-        return onnx_embedding(encoder, tensor)
-    return grid_embedding(tensor)
+    def __call__(self, tensor: np.ndarray) -> np.ndarray:
+        session = _onnx_session(self.model)
+        name = session.get_inputs()[0].name
+        return session.run(None, {name: tensor[None, ...].astype(np.float32)})[0]
+
+
+def embed(tensor: np.ndarray, encoder: Callable[[np.ndarray], np.ndarray] | None = None) -> np.ndarray:
+    """128-value embedding by any encoder of normalized tensors, or the grid encoder."""
+    values = np.asarray((encoder or grid_embedding)(tensor), dtype=np.float32).reshape(-1)
+    if len(values) != EMBEDDING_SIZE:
+        raise ValueError(f"the image encoder returned {len(values)} values, not {EMBEDDING_SIZE}")
+    return values

@@ -103,6 +103,23 @@ def stratified_split(df: DataFrame, key: str, tag: str, label_col: str = "label"
             .drop("__h", "__idx"))
 
 
+def assign_folds(df: DataFrame, key: str, tag: str, folds: int, label_col: str = "label", seed: int = SEED) -> DataFrame:
+    """Add a random ``fold`` (from 0), of equal size per label up to one row, and ``pool_index``.
+
+    ``pool_index`` is the 0-based position within a label and fold, as
+    ``pair_by_draw`` needs.  Fails when a label has fewer rows than folds.
+    """
+    counts = label_counts(df, label_col)
+    small = {k: v for k, v in counts.items() if v < folds}
+    if small:
+        raise SplitError(f"labels with fewer than {folds} rows cannot be divided into {folds} folds: {small}")
+    hashed = df.withColumn("__h", draw_hash(seed, tag, key))
+    bits = bucket_bits(max(counts.values(), default=0))
+    indexed = dense_index(hashed, [label_col], ["__h", key], hash_bucket(F.col("__h"), bits), "__idx")
+    return (indexed.withColumn("fold", F.pmod("__idx", F.lit(folds)).cast("int"))
+            .withColumn("pool_index", F.floor(F.col("__idx") / folds).cast("long")).drop("__h", "__idx"))
+
+
 def with_split(df: DataFrame, split: DataFrame, key: str, tag: str, label_col: str = "label",
                seed: int = SEED) -> DataFrame:
     """Add the ``split`` column of a ``stratified_split`` to wide rows without moving them.

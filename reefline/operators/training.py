@@ -4,7 +4,7 @@ The image encoder is frozen (its embeddings are computed once), so the trained
 part is a class-weighted logistic head over ``[image embedding, scaled sensor
 features]``.  Each epoch is one distributed pass over the cached training
 table: every task sums its rows' weighted loss, gradient and accuracy counts
-with numpy and returns one small row per split, so only those partial sums
+with numpy and returns one small row per model and split, so only those partial sums
 (tasks x dimensions numbers) reach the driver, which adds them and applies an
 AdamW step.  Early stopping keeps the epoch with the strictly
 lowest Val loss and stops after ``patience`` epochs without improvement.
@@ -61,122 +61,137 @@ def _standardize(x: Column, mean: np.ndarray, std: np.ndarray) -> Column:
 
 
 _PARTIAL_SCHEMA = T.StructType([
-    T.StructField("is_train", T.BooleanType()), T.StructField("w_sum", T.DoubleType()),
+    T.StructField("model", T.IntegerType()), T.StructField("is_train", T.BooleanType()), T.StructField("w_sum", T.DoubleType()),
     T.StructField("loss_sum", T.DoubleType()), T.StructField("g", T.ArrayType(T.DoubleType())),
     T.StructField("g_b", T.DoubleType()), T.StructField("correct", T.LongType()),
     T.StructField("n", T.LongType()),
 ])
 
 
-def _partial_sums(batches, w: np.ndarray, b: float):
-    """Per task: weighted loss, gradient, accuracy counts of Train and Val rows."""
+def _partial_sums(batches, params: Mapping[int, tuple[np.ndarray, float]]):
+    """Per task and model: weighted loss, gradient, accuracy counts of Train and Val rows."""
     acc = {}
     for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["xs"]])
-        y = pdf["y"].to_numpy(dtype=np.float64)
-        wt = pdf["wt"].to_numpy(dtype=np.float64)
-        z = x @ w + b
-        p = 1.0 / (1.0 + np.exp(-z))
-        nll = np.maximum(z, 0.0) - y * z + np.log1p(np.exp(-np.abs(z)))
-        r = wt * (p - y)
-        correct = (z > 0).astype(np.float64) == y
-        for flag in (True, False):
-            m = pdf["is_train"].to_numpy() == flag
-            if not m.any():
+        for (model, flag), rows in pdf.groupby(["model", "is_train"]):
+            if model not in params:  # stopped early
                 continue
-            cur = acc.setdefault(flag, [0.0, 0.0, np.zeros(len(w)), 0.0, 0, 0])
-            cur[0] += wt[m].sum()
-            cur[1] += (wt[m] * nll[m]).sum()
-            cur[2] += r[m] @ x[m]
-            cur[3] += r[m].sum()
-            cur[4] += int(correct[m].sum())
-            cur[5] += int(m.sum())
-    rows = [(flag, v[0], v[1], v[2].tolist(), v[3], v[4], v[5]) for flag, v in acc.items()]
+            w, b = params[model]
+            x = np.stack([np.asarray(v, dtype=np.float64) for v in rows["xs"]])
+            y = rows["y"].to_numpy(dtype=np.float64)
+            wt = rows["wt"].to_numpy(dtype=np.float64)
+            z = x @ w + b
+            p = 1.0 / (1.0 + np.exp(-z))
+            nll = np.maximum(z, 0.0) - y * z + np.log1p(np.exp(-np.abs(z)))
+            r = wt * (p - y)
+            cur = acc.setdefault((model, flag), [0.0, 0.0, np.zeros(len(w)), 0.0, 0, 0])
+            cur[0] += wt.sum()
+            cur[1] += (wt * nll).sum()
+            cur[2] += r @ x
+            cur[3] += r.sum()
+            cur[4] += int(((z > 0).astype(np.float64) == y).sum())
+            cur[5] += len(rows)
+    rows = [(*key, v[0], v[1], v[2].tolist(), v[3], v[4], v[5]) for key, v in acc.items()]
     yield pd.DataFrame(rows, columns=_PARTIAL_SCHEMA.fieldNames())
 
 
-def _epoch_totals(prepared: DataFrame, w: np.ndarray, b: float) -> dict:
-    """One pass: per-task partial sums (numpy), combined on the driver.
+def _epoch_totals(prepared: DataFrame, params: Mapping[int, tuple[np.ndarray, float]]) -> dict[int, dict[bool, dict]]:
+    """One pass for all models: per-task partial sums (numpy), combined on the driver.
 
-    Each task returns at most two rows (Train and Val) of ``dim + 6``
-    numbers, so the driver receives O(tasks x dim) values, as in a tree
-    aggregation, and never any data rows.
+    ``params`` holds each model's weights and bias.  A task returns at most two
+    rows (Train and Val) of ``dim + 6`` numbers for each model, so the driver
+    receives O(tasks x dim) values, as in a tree aggregation, and never any
+    data rows.
     """
     ensure_workers_import()
-    weights, bias = w.copy(), float(b)
-    partials = prepared.mapInPandas(lambda it: _partial_sums(it, weights, bias), _PARTIAL_SCHEMA)
+    partials = prepared.mapInPandas(lambda it: _partial_sums(it, params), _PARTIAL_SCHEMA)
     out = {}
     for row in partials.collect():
-        cur = out.setdefault(row["is_train"], {"w_sum": 0.0, "loss_sum": 0.0, "g": np.zeros(len(w)),
-                                               "g_b": 0.0, "correct": 0, "n": 0})
-        cur["w_sum"] += row["w_sum"]
-        cur["loss_sum"] += row["loss_sum"]
+        cur = out.setdefault(row["model"], {}).setdefault(row["is_train"], {
+            "w_sum": 0.0, "loss_sum": 0.0, "g": np.zeros(len(row["g"])), "g_b": 0.0, "correct": 0, "n": 0})
         cur["g"] = cur["g"] + np.asarray(row["g"])
-        cur["g_b"] += row["g_b"]
-        cur["correct"] += row["correct"]
-        cur["n"] += row["n"]
+        for name in ("w_sum", "loss_sum", "g_b", "correct", "n"):
+            cur[name] += row[name]
     return out
 
 
-def train_head(data: DataFrame, class_weights: Mapping[int, float], x_col: str = "x",
-               label_col: str = "label", split_col: str = "split", max_epochs: int = 50,
-               patience: int = 10, lr: float = 0.05, weight_decay: float = 1e-3) -> HeadModel:
-    """Fit the head on Train rows, selecting the epoch by Val loss.
-
-    ``data`` holds ``x`` (array<double>), ``label`` and ``split`` ('Train' /
-    'Val').  Inputs are standardized with Train statistics for the solver;
-    the returned weights apply to raw inputs.
+class _Fit:
+    """One model's weights while it is trained, with AdamW's moments and its best epoch so far."""
+
+    def __init__(self, dim: int):
+        self.params = np.zeros(dim + 1)  # the bias comes last
+        self.first, self.second = np.zeros(dim + 1), np.zeros(dim + 1)
+        self.best, self.best_loss, self.best_epoch = self.params, np.inf, 0
+        self.history: list[dict] = []
+
+    def update(self, train: dict, epoch: int, lr: float, weight_decay: float) -> None:
+        gradient = np.append(train["g"], train["g_b"]) / train["w_sum"]
+        self.first = 0.9 * self.first + 0.1 * gradient
+        self.second = 0.999 * self.second + 0.001 * gradient ** 2
+        step = (self.first / (1 - 0.9 ** epoch)) / (np.sqrt(self.second / (1 - 0.999 ** epoch)) + 1e-8)
+        decay = np.append(np.full(len(gradient) - 1, lr * weight_decay), 0.0)
+        self.params = self.params * (1 - decay) - lr * step
+
+    def record(self, totals: dict, epoch: int, lr: float) -> None:
+        """What this epoch's weights reach; the lowest Val loss is kept."""
+        train, val = totals[True], totals.get(False)
+        val_loss = val["loss_sum"] / val["w_sum"] if val else float("nan")
+        self.history.append({"epoch": epoch, "lr": lr, "train_loss": train["loss_sum"] / train["w_sum"],
+                             "train_acc": 100.0 * train["correct"] / train["n"], "val_loss": val_loss})
+        if val_loss < self.best_loss:
+            self.best, self.best_loss, self.best_epoch = self.params, val_loss, epoch
+
+
+def train_heads(data: DataFrame, class_weights: Mapping[int, Mapping[int, float]], x_col: str = "x",
+                label_col: str = "label", max_epochs: int = 50, patience: int = 10, lr: float = 0.05,
+                weight_decay: float = 1e-3) -> dict[int, HeadModel]:
+    """Fit several heads in the same passes over the data, each selecting its epoch by Val loss.
+
+    ``data`` holds ``x`` (array<double>), ``label``, the ``model`` a row is for
+    and its ``split`` there ('Train' / 'Val'); ``class_weights`` holds each
+    model's loss weights.  Inputs are standardized with the model's own Train
+    statistics for the solver; the returned weights apply to raw inputs.  An
+    epoch is an update and then the losses it leads to.
     """
-    moments = (data.where(F.col(split_col) == "Train")
-               .select(Summarizer.metrics("mean", "std").summary(array_to_vector(F.col(x_col))).alias("s"))
-               .select(vector_to_array(F.col("s.mean")).alias("m"),
-                       vector_to_array(F.col("s.std")).alias("s")).first())
-    mean = np.array(moments["m"], dtype=np.float64)
-    std = np.array(moments["s"], dtype=np.float64)
-    std = np.where(std > 0, std, 1.0)
-    prepared = data.select(
-        _standardize(F.col(x_col), mean, std).alias("xs"),
-        F.col(label_col).cast("double").alias("y"),
-        (F.col(split_col) == "Train").alias("is_train"),
-        weight_column(class_weights, F.col(label_col)).alias("wt")).persist(StorageLevel.MEMORY_AND_DISK)
-    dim = len(mean)
-    w, b = np.zeros(dim), 0.0
-    m_w, v_w, m_b, v_b = np.zeros(dim), np.zeros(dim), 0.0, 0.0
-    beta1, beta2, eps = 0.9, 0.999, 1e-8
-    best = (np.inf, w.copy(), b, 0)
-    history, since_best = [], 0
+    is_train = F.col("split") == "Train"
+    moments = {r["model"]: (np.array(r["mean"]), np.array(r["std"])) for r in data.where(is_train).groupBy("model").agg(
+        Summarizer.metrics("mean", "std").summary(array_to_vector(F.col(x_col))).alias("s"))
+        .select("model", vector_to_array(F.col("s.mean")).alias("mean"), vector_to_array(F.col("s.std")).alias("std")).collect()}
+    moments = {k: (mean, np.where(std > 0, std, 1.0)) for k, (mean, std) in moments.items()}
+    xs, wt = None, None
+    for model, (mean, std) in moments.items():
+        own = F.col("model") == model
+        scaled, weight = _standardize(F.col(x_col), mean, std), weight_column(class_weights[model], F.col(label_col))
+        xs = F.when(own, scaled) if xs is None else xs.when(own, scaled)
+        wt = F.when(own, weight) if wt is None else wt.when(own, weight)
+    prepared = data.select(F.col("model").cast("int").alias("model"), xs.alias("xs"), F.col(label_col).cast("double").alias("y"),
+                           is_train.alias("is_train"), wt.alias("wt")).persist(StorageLevel.MEMORY_AND_DISK)
+    fits = {model: _Fit(len(mean)) for model, (mean, _) in moments.items()}
+    active = dict(fits)
     try:
+        totals = _epoch_totals(prepared, {k: (f.params[:-1], f.params[-1]) for k, f in active.items()})
         for epoch in range(1, max_epochs + 1):
-            rows = _epoch_totals(prepared, w, b)
-            train, val = rows[True], rows.get(False)
-            train_loss = train["loss_sum"] / train["w_sum"]
-            val_loss = val["loss_sum"] / val["w_sum"] if val is not None else float("nan")
-            history.append({"epoch": epoch, "lr": lr, "train_loss": train_loss,
-                            "train_acc": 100.0 * train["correct"] / train["n"], "val_loss": val_loss})
-            if val_loss < best[0]:
-                best, since_best = (val_loss, w.copy(), b, epoch), 0
-            else:
-                since_best += 1
-                if since_best >= patience:
-                    break
-            g_w = train["g"] / train["w_sum"]
-            g_b = train["g_b"] / train["w_sum"]
-            w = w * (1 - lr * weight_decay)
-            m_w, v_w = beta1 * m_w + (1 - beta1) * g_w, beta2 * v_w + (1 - beta2) * g_w ** 2
-            m_b, v_b = beta1 * m_b + (1 - beta1) * g_b, beta2 * v_b + (1 - beta2) * g_b ** 2
-            c1, c2 = 1 - beta1 ** epoch, 1 - beta2 ** epoch
-            w = w - lr * (m_w / c1) / (np.sqrt(v_w / c2) + eps)
-            b = b - lr * (m_b / c1) / (np.sqrt(v_b / c2) + eps)
+            for model, fit in active.items():
+                fit.update(totals[model][True], epoch, lr, weight_decay)
+            totals = _epoch_totals(prepared, {k: (f.params[:-1], f.params[-1]) for k, f in active.items()})
+            for model, fit in active.items():
+                fit.record(totals[model], epoch, lr)
+            active = {k: f for k, f in active.items() if epoch - f.best_epoch < patience}
+            if not active:
+                break
     finally:
         prepared.unpersist()
-    _, best_w, best_b, best_epoch = best
-    if best_epoch == 0:
-        best_w, best_b = w, b
-    raw_w = best_w / std
-    raw_b = float(best_b - np.sum(best_w * mean / std))
-    return HeadModel(raw_w, raw_b, history, best_epoch)
+    heads = {}
+    for model, fit in fits.items():
+        mean, std = moments[model]
+        params = fit.best if fit.best_epoch else fit.params
+        weights = params[:-1] / std
+        heads[model] = HeadModel(weights, float(params[-1] - weights @ mean), fit.history, fit.best_epoch)
+    return heads
+
+
+def train_head(data: DataFrame, class_weights: Mapping[int, float], **settings) -> HeadModel:
+    """Fit one head on the Train rows of ``x, label, split``; see ``train_heads``."""
+    return train_heads(data.withColumn("model", F.lit(0)), {0: class_weights}, **settings)[0]
 
 
 def forest_importance(train: DataFrame, features: Sequence[str] = RAW_FEATURES, label_col: str = "label",

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reefline.operators import features as FE
 from reefline.plans import dataset as D
@@ -96,9 +97,9 @@ def test_epoch_totals_match_numpy(spark):
     train = rng.random(n) < 0.8
     df = spark.createDataFrame(
         [(x[i].tolist(), float(y[i]), bool(train[i]), float(wt[i])) for i in range(n)],
-        "xs array<double>, y double, is_train boolean, wt double").repartition(5)
+        "xs array<double>, y double, is_train boolean, wt double").withColumn("model", F.lit(3)).repartition(5)
     w, b = rng.normal(size=dim), 0.3
-    got = TR._epoch_totals(df, w, b)
+    got = TR._epoch_totals(df, {3: (w, b)})[3]
     z = x @ w + b
     p = 1 / (1 + np.exp(-z))
     nll = np.maximum(z, 0) - y * z + np.log1p(np.exp(-np.abs(z)))
@@ -113,8 +114,6 @@ def test_epoch_totals_match_numpy(spark):
 
 
 def test_attached_images_keep_split_label_and_pixels(spark, sf001, built, tmp_path):
-    from pyspark.sql import functions as F
-
     from reefline.sources.tables import read_table
     rows = D.read_dataset(spark, built)
     files = read_table(spark, sf001, "coral_images")
