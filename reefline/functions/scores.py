@@ -75,6 +75,20 @@ def sigmoid_of_difference(high: Column, low: Column) -> Column:
     return _sigmoid_of_difference(high, low)
 
 
+@F.pandas_udf(T.StructType([T.StructField("p_healthy", T.DoubleType()), T.StructField("score", T.DoubleType())]))
+def _class_scores(healthy: pd.Series, bleached: pd.Series) -> pd.DataFrame:
+    with np.errstate(invalid="ignore"):
+        diff = healthy.to_numpy(dtype="float64") - bleached.to_numpy(dtype="float64")
+        return pd.DataFrame({"p_healthy": 1.0 / (1.0 + c_library_exp(-diff)), "score": 1.0 / (1.0 + c_library_exp(diff))},
+                            index=healthy.index)
+
+
+def class_scores(logit_healthy: Column, logit_bleached: Column) -> Column:
+    """A struct of both classes' probabilities, ``p_healthy`` and ``score``, from one pass through Python."""
+    ensure_workers_import()
+    return _class_scores(logit_healthy, logit_bleached)
+
+
 def bleached_score(logit_healthy: Column, logit_bleached: Column) -> Column:
     """Probability of class 1 (bleached)."""
     return sigmoid_of_difference(logit_bleached, logit_healthy)

@@ -41,11 +41,11 @@ def distribution_distances(one: DataFrame, other: DataFrame, features: Sequence[
              for df, columns, side in ((one, one_columns, "one"), (other, other_columns, "other"))]
     counts = materialize(sides[0].unionByName(sides[1]).groupBy("feature", "value").agg(
         F.count_if(F.col("side") == "one").alias("one"), F.count_if(F.col("side") == "other").alias("other")))
-    totals = counts.groupBy("feature").agg(F.sum("one").alias("n_one"), F.sum("other").alias("n_other"))
     running = running_totals(counts, ["feature"], ["value"], _rising_bucket(F.col("value")),
-                             {"up_to_one": "one", "up_to_other": "other"})
+                             {"up_to_one": "one", "up_to_other": "other"},
+                             totals={"n_one": "up_to_one", "n_other": "up_to_other"})
     apart = F.abs(F.try_divide("up_to_one", "n_one") - F.try_divide("up_to_other", "n_other"))
-    distances = running.join(totals, "feature").groupBy("feature").agg(
+    distances = running.groupBy("feature").agg(
         F.max("n_one").alias("n_one"), F.max("n_other").alias("n_other"), F.max(apart).alias("distance"))
     names = one.sparkSession.createDataFrame([(name,) for name in features], "feature string")
     return names.join(distances, "feature", "left").select(

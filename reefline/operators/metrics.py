@@ -31,11 +31,9 @@ def usable_samples(samples: DataFrame) -> DataFrame:
 
 def softmax_scores(samples: DataFrame) -> DataFrame:
     """Class probabilities of usable rows; ``score`` is P(bleached)."""
-    lh, lb = F.col("logit_healthy"), F.col("logit_bleached")
-    return usable_samples(samples).select(
-        "score_id", "run_id", "file_id", "label",
-        S.healthy_probability(lh, lb).alias("p_healthy"),
-        S.bleached_score(lh, lb).alias("score"))
+    both = S.class_scores(F.col("logit_healthy"), F.col("logit_bleached"))
+    return usable_samples(samples).select("score_id", "run_id", "file_id", "label", both.alias("scores")).select(
+        "score_id", "run_id", "file_id", "label", "scores.p_healthy", "scores.score")
 
 
 def argmax_predictions(samples: DataFrame) -> DataFrame:
@@ -93,19 +91,19 @@ def epoch_loss_by_batch(samples: DataFrame, batch_size: int = 32) -> DataFrame:
 
     Rows are numbered within their run by score_id (bucketed, so a hot run is
     ranked by many tasks) and summed per (run, batch) and class first; the
-    run's class weights ``N / n_c`` are applied to those per-batch sums, so the
-    only join is between per-batch and per-run rows.
+    run's class weights ``N / n_c`` are applied to those per-batch sums.  They
+    come with the numbering, so no row is sent by its run alone.
     """
-    usable = usable_samples(samples)
-    indexed = dense_index(usable, ["run_id"], ["score_id"],
-                          F.floor(F.col("score_id") / F.lit(SCORE_ID_BUCKET)), "position")
-    nll = S.class_nll(F.col("logit_healthy"), F.col("logit_bleached"), F.col("label"))
     healthy = F.col("label") == 0
+    indexed = dense_index(usable_samples(samples), ["run_id"], ["score_id"],
+                          F.floor(F.col("score_id") / F.lit(SCORE_ID_BUCKET)), "position",
+                          totals={"r0": F.count_if(healthy), "r1": F.count_if(~healthy)})
+    nll = S.class_nll(F.col("logit_healthy"), F.col("logit_bleached"), F.col("label"))
     per_batch = (indexed.withColumn("batch", F.floor(F.col("position") / F.lit(batch_size)))
                  .groupBy("run_id", "batch")
                  .agg(F.count_if(healthy).alias("n0"), F.sum(F.when(healthy, nll)).alias("s0"),
-                      F.count_if(~healthy).alias("n1"), F.sum(F.when(~healthy, nll)).alias("s1")))
-    per_run = per_batch.groupBy("run_id").agg(F.sum("n0").alias("r0"), F.sum("n1").alias("r1"))
+                      F.count_if(~healthy).alias("n1"), F.sum(F.when(~healthy, nll)).alias("s1"),
+                      F.max("r0").alias("r0"), F.max("r1").alias("r1")))
     w0 = (F.col("r0") + F.col("r1")) / F.col("r0")
     w1 = (F.col("r0") + F.col("r1")) / F.col("r1")
     term0 = F.when(F.col("n0") > 0, w0 * F.col("s0")).otherwise(F.lit(0.0))
@@ -113,8 +111,7 @@ def epoch_loss_by_batch(samples: DataFrame, batch_size: int = 32) -> DataFrame:
     den0 = F.when(F.col("n0") > 0, w0 * F.col("n0")).otherwise(F.lit(0.0))
     den1 = F.when(F.col("n1") > 0, w1 * F.col("n1")).otherwise(F.lit(0.0))
     batch_loss = (term0 + term1) / (den0 + den1)
-    return (per_batch.join(per_run, "run_id")
-            .groupBy("run_id").agg(F.count(F.lit(1)).alias("n_batches"), F.avg(batch_loss).alias("loss")))
+    return per_batch.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_batches"), F.avg(batch_loss).alias("loss"))
 
 
 def f1_at_threshold(scores: DataFrame, threshold: float = S.DEFAULT_THRESHOLD) -> DataFrame:
@@ -142,13 +139,12 @@ def precision_recall_curve(scores: DataFrame) -> DataFrame:
     pos = F.col("label") == 1
     per_score = materialize(scores.groupBy("run_id", "score").agg(
         F.count_if(pos).alias("pos"), F.count_if(~pos).alias("neg")))
-    totals = per_score.groupBy("run_id").agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     cumulative = running_totals(per_score, ["run_id"], [F.col("score").desc()],
                                 _descending_score_bucket(F.col("score")),
-                                {"tp": "pos", "fp": "neg"})
+                                {"tp": "pos", "fp": "neg"}, totals={"n_pos": "tp", "n_neg": "fp"})
     precision = S.safe_ratio(F.col("tp"), F.col("tp") + F.col("fp"))
     recall = S.safe_ratio(F.col("tp"), F.col("n_pos"))
-    return (cumulative.join(totals, "run_id")
+    return (cumulative
             .select("run_id", F.col("score").alias("threshold"),
                     F.col("tp").cast("bigint").alias("tp"), F.col("fp").cast("bigint").alias("fp"),
                     precision.alias("precision"), recall.alias("recall"), "n_pos", "n_neg")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefline.functions import scores as S
@@ -134,39 +134,42 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.explain(score_requests(ready, arrays))
 
 
-def answer_requests(staged: DataFrame, scored: DataFrame) -> DataFrame:
-    """Serving answers from requests with ``status`` and the scored ready ones.
+def answers(scored: DataFrame) -> DataFrame:
+    """Serving answers from requests with ``status``, ``p_healthy`` and ``score``.
 
-    ``scored`` holds the ready requests with ``logit_healthy``,
-    ``logit_bleached`` and ``score``.  Ready requests get the score, a
-    class-probability map, the serving status and reason codes; the others
-    keep their request status and no score.
+    A request with a score gets a class-probability map, the serving status
+    and reason codes; any other keeps its request status alone.
     """
     score = F.col("score")
-    answered = scored.select(
+
+    def if_scored(value: Column) -> Column:
+        return F.when(score.isNotNull(), value)
+
+    return scored.select(
         "request_id", "received_at", "status", "score",
-        S.class_probability_map(S.healthy_probability(F.col("logit_healthy"), F.col("logit_bleached")),
-                                score).alias("probabilities"),
-        S.insight_status(score).alias("insight"),
-        S.insight_reasons(score, F.col("sst_c"), F.col("ph"), F.col("marine_heatwave")).alias("reasons"))
-    others = staged.where(F.col("status") != Q.READY).select(
-        "request_id", "received_at", "status", F.lit(None).cast("double").alias("score"),
-        F.lit(None).cast("map<string,double>").alias("probabilities"),
-        F.lit(None).cast("string").alias("insight"),
-        F.lit(None).cast("array<string>").alias("reasons"))
-    return answered.unionByName(others)
+        if_scored(S.class_probability_map(F.col("p_healthy"), score)).alias("probabilities"),
+        if_scored(S.insight_status(score)).alias("insight"),
+        if_scored(S.insight_reasons(score, F.col("sst_c"), F.col("ph"), F.col("marine_heatwave"))).alias("reasons"))
 
 
 READY_COLUMNS = ("request_id", "received_at", "status", "features", "image", "sst_c", "ph",
                  "marine_heatwave")
 
 
+def staged_requests(requests: DataFrame, stats: dict) -> DataFrame:
+    """Requests with their status and scaled features; only ready ones keep their image."""
+    staged = Q.with_features(requests, stats)
+    return staged.withColumn("image", F.when(F.col("status") == Q.READY, F.col("image"))).select(*READY_COLUMNS)
+
+
 def predict_requests(requests: DataFrame, arrays, encoder: str | None = None,
                      stats: dict | None = None) -> DataFrame:
-    """Serving answer for every distinct request, scored by the stored network."""
-    staged = Q.with_features(requests, stats or N.env_stats(arrays))
-    ready = staged.where(F.col("status") == Q.READY).select(*READY_COLUMNS)
-    return answer_requests(staged, score_requests(ready, arrays, encoder))
+    """Serving answer for every distinct request, scored by the stored network.
+
+    All requests go through one narrow pass, so each is read once.  Those that
+    aren't ready, or whose image has no pixels, get no score.
+    """
+    return answers(score_requests(staged_requests(requests, stats or N.env_stats(arrays)), arrays, encoder))
 
 
 def predict_request_log(requests_log: DataFrame, arrays, encoder: str | None = None,
@@ -179,9 +182,10 @@ def predict_request_log(requests_log: DataFrame, arrays, encoder: str | None = N
     """
     ready = Q.with_features(Q.distinct_requests(_ready_rows(requests_log)),
                             stats or N.env_stats(arrays)).select(*READY_COLUMNS)
+    answered = answers(score_requests(ready, arrays, encoder))
     others = (requests_log.select("request_id", "received_at", Q.request_status().alias("status"))
               .where(F.col("status") != Q.READY).distinct())
-    return answer_requests(others, score_requests(ready, arrays, encoder))
+    return answered.unionByName(others, allowMissingColumns=True)
 
 
 def predict_bleaching_batch(spark: SparkSession, data_dir: str) -> DataFrame:

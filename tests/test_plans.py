@@ -77,3 +77,17 @@ def test_decoded_pixels_are_never_shuffled(spark, sf001):
         assert "MapInPandas" in plan
         # Below the image stage, rows come straight from the scan.
         assert "Exchange" not in plan[plan.index("MapInPandas"):plan.index("Scan parquet", plan.index("MapInPandas"))]
+
+
+def test_no_row_is_sent_by_its_run_alone(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for job in (evaluation.precision_recall_curve, evaluation.epoch_loss_by_batch):
+            plan = _plan(job(spark, sf001))
+            # Only the table of a run's buckets and the final averages go by run.
+            for line in plan.splitlines():
+                assert "Exchange hashpartitioning(run_id#" not in line or "score_id" not in line
+            joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+            assert joins and all("__bucket" in line for line in joins), joins
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
