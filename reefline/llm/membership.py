@@ -9,6 +9,7 @@ some needless work in the next exact step; a key of the set is never missed.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,15 @@ def slot_bitmap(slots: DataFrame, size: int = SLOTS) -> np.ndarray:
 def may_contain(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """A boolean for each position: False means surely not in the set."""
     return (bitmap[slots >> 3] >> (slots & 7) & 1).astype(bool)
+
+
+def may_be_in(keys: DataFrame, column: str) -> Column:
+    """Whether a row's ``column`` may be in the only column of ``keys``: rows that surely aren't can stay where they are."""
+    size = slots_for(keys.count())
+    bitmap = slot_bitmap(keys.select(slot_of(keys.columns[0], slots=size)), size)
+
+    @F.pandas_udf("boolean")
+    def found(slots: pd.Series) -> pd.Series:
+        return pd.Series(may_contain(bitmap, slots.to_numpy()))
+
+    return found(slot_of(column, slots=size))

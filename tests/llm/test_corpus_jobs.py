@@ -206,3 +206,19 @@ def test_pipeline_stages_keep_clean_documents(spark, sf0001, tmp_path):
         counts.append(docs.count())
         assert number == len(corpus_pipeline.STAGES) - 1 or docs.columns == columns
     assert counts[0] >= counts[1] > counts[2] >= counts[3] > 0.7 * counts[0] and counts[5] >= counts[4] > counts[3]
+
+
+def test_copies_leave_the_pipeline_and_all_others_stay(spark):
+    """Made-up rows: copies, a repeated row, missing ids and texts, and one id with two texts."""
+    words = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, f"text {i} " * 9, "a") for i in range(50)] + [(60, "text 3 " * 9, "a"), (3, "text 3 " * 9, "a"), (4, "other", "b"),
+                                                            (None, None, None), (None, "", "b"), (70, words, "a"), (71, words + " more", "a")]
+    docs = documents(spark, rows).repartition(5)
+    once = corpus_pipeline.drop_copies(spark, docs, "").cache()
+    assert once.columns == docs.columns
+    left = sorted(str((r["doc_id"], r["text"] or "")) for r in once.collect())
+    assert left == sorted(str((i, t or "")) for i, t, _ in rows[:50] + [rows[52]] + rows[54:])
+    near = corpus_pipeline.drop_near_copies(spark, once, "")
+    assert near.columns == docs.columns
+    assert sorted(str(r["doc_id"]) for r in near.collect()) == sorted(str(r["doc_id"]) for r in once.collect() if r["doc_id"] != 71)
+    assert corpus_pipeline.drop_copies(spark, docs.limit(0), "").count() == 0
