@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefline.llm import exact_duplicates, near_duplicates, packing, source_mixing, toxicity
-from reefline.session import new_run_dir
+from reefline.llm.membership import may_be_in
+from reefline.session import materialize, new_run_dir
 
 #: Weights of the sources in the order of their names, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -27,19 +28,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one row of those with equal texts."""
-    kept = exact_duplicates.exact_duplicates(docs).filter("kept").select(
-        F.col("doc_id").alias("__kept_id"), F.col("digest").alias("__kept_digest"))
+    """Keeps one row of those with equal texts.
+
+    Only rows whose id may be a copy's are moved; all others stay where they are read.
+    """
+    found = materialize(exact_duplicates.exact_duplicates(docs).select("doc_id", "digest", "kept"))
+    kept = found.filter("kept").select(F.col("doc_id").alias("__kept_id"), F.col("digest").alias("__kept_digest"))
+    unsure = may_be_in(found.filter("NOT kept").select("doc_id"), "doc_id")
     text = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    keyed = docs.withColumn("__digest", F.unhex(F.sha2(text, 256)))
+    keyed = docs.filter(unsure).withColumn("__digest", F.unhex(F.sha2(text, 256)))
     same = (F.col("__digest") == F.col("__kept_digest")) & F.col("doc_id").eqNullSafe(F.col("__kept_id"))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__digest"]).select(*docs.columns)
+    stay = keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__digest"]).select(*docs.columns)
+    return docs.filter(~unsure).unionByName(stay)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares most of its 5-word shingles."""
-    dropped = near_duplicates.near_duplicates(docs, width=5).filter("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group that shares most of its 5-word shingles.
+
+    As for copies, only rows that may have to go are moved.
+    """
+    dropped = materialize(near_duplicates.near_duplicates(docs, width=5).filter("NOT kept").select("doc_id").distinct())
+    unsure = may_be_in(dropped, "doc_id")
+    return docs.filter(~unsure).unionByName(docs.filter(unsure).join(dropped, "doc_id", "left_anti").select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
