@@ -136,3 +136,26 @@ def test_nothing_is_toxic_without_confirmed_texts(spark):
     labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
     model = toxicity.train(docs, labels)
     assert model.score(pa.array(["a", None])).max() < 1e-6
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>One</p><button>Two<p>Three</p></article>", "One\n\nTwo\n\nThree"),  # never closed
+    ("<article><p>One</p><video src=a><p>Three</p></article>", "One\n\nThree"),
+    ("<main><p>A long text of the page itself.</p><article>Teaser</article><p>More.</p></main>",
+     "A long text of the page itself.\n\nTeaser\n\nMore."),
+    ("<main><p>By A</p><article>The long text of an article.</article></main>", "The long text of an article."),
+    ("<article><h2 id='search-algorithms'>Search</h2><p class='related-work'>Others</p><p class='menu-item'>Soup</p></article>",
+     "Search\n\nOthers\n\nSoup"),
+    ("<article><div class='related-posts'>No</div><div id='shareButtons'>No</div><div class='site-footer'>No</div>Yes</article>", "Yes"),
+    ("<article>Here <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</article>", "Here x=2 holds"),
+])
+def test_article_text_is_not_lost(page, text):
+    assert "\n\n".join(page_text.page_blocks(page)[0]) == text
+
+
+def test_short_entries_that_a_host_repeats(spark):
+    rows = [(i, f"http://a.org/{i}", f"<div>Home</div><div>Text number {i} of this host</div><div>Only {i}</div>") for i in range(4)]
+    rows += [(9, "http://b.org/", "<div>Home</div><div>Elsewhere</div>")]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {
+        i: f"Text number {i} of this host\n\nOnly {i}" for i in range(4)} | {9: "Home\n\nElsewhere"}
