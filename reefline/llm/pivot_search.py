@@ -34,8 +34,11 @@ CANDIDATE_BLOCK = 16_384
 _STEP = 1024
 
 
-def _blocks(vectors: DataFrame, rows: int, pivots: dict[int, np.ndarray]) -> DataFrame:
-    """Vectors packed into blocks of about ``rows``, with their pivot distances."""
+def _blocks(vectors: DataFrame, rows: int, pivots: dict[int, np.ndarray]) -> tuple[DataFrame, Column]:
+    """Vectors packed into numbered blocks of about ``rows``, with their pivot distances.
+
+    Also how many blocks there are for a row's ``size``.
+    """
 
     def pack(table: pa.Table) -> pa.Table:
         ids = table["vec_id"].to_numpy()
@@ -45,17 +48,18 @@ def _blocks(vectors: DataFrame, rows: int, pivots: dict[int, np.ndarray]) -> Dat
         away = norms[:, None] + (pivots[size] ** 2).sum(1) - 2 * vectors.astype(np.float64) @ pivots[size].T
         distances = np.sqrt(np.maximum(away, 0)).astype(np.float32)
         order = np.lexsort((ids, distances.argmin(1)))  # similar vectors side by side
-        return pa.table({"size": [size], "ids": [ids[order].tobytes()], "vectors": [vectors[order].tobytes()],
+        return pa.table({"size": [size], "block": [table["block"][0].as_py()], "ids": [ids[order].tobytes()], "vectors": [vectors[order].tobytes()],
                          "distances": [distances[order].T.tobytes()]},
-                        schema=pa.schema([("size", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary()),
+                        schema=pa.schema([("size", pa.int32()), ("block", pa.int64()), ("ids", pa.binary()), ("vectors", pa.binary()),
                                           ("distances", pa.binary())]))
 
     counts = {r["size"]: r["count"] for r in vectors.groupBy("size").count().collect()}
-    blocks = F.lit(1)
+    blocks = F.lit(0)
     for size, count in counts.items():
         blocks = F.when(F.col("size") == size, -(-count // rows)).otherwise(blocks)
-    return (vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks)).groupBy("size", "block")
-            .applyInArrow(pack, "size int, ids binary, vectors binary, distances binary"))
+    packed = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks)).groupBy("size", "block").applyInArrow(
+        pack, "size int, block long, ids binary, vectors binary, distances binary")
+    return packed, blocks
 
 
 def best_in_block(query: np.ndarray, query_distances: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
@@ -100,10 +104,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         pivots.setdefault(row["size"], []).append(row["vector"])
     pivots = {size: np.array(rows, np.float64) for size, rows in pivots.items()}
 
-    queries = materialize(_blocks(vectors.filter(is_query).dropDuplicates(["vec_id", "vector"]), QUERY_BLOCK, pivots)
+    queries = materialize(_blocks(vectors.filter(is_query).dropDuplicates(["vec_id", "vector"]), QUERY_BLOCK, pivots)[0]
                           .select("size", F.monotonically_increasing_id().alias("query_block"),
                                   *[F.col(c).alias(f"query_{c}") for c in ("ids", "vectors", "distances")]))
-    candidates = _blocks(vectors, CANDIDATE_BLOCK, pivots)
+    candidates, n_blocks = _blocks(vectors, CANDIDATE_BLOCK, pivots)
     schema = "query_id long, query_key long, vec_id long, score long"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,9 +132,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
                     pa.array(np.concatenate([f[0] for f in found])), pa.array(np.concatenate([f[1] for f in found]))],
                     ["query_id", "query_key", "vec_id", "score"])
 
-    pairs = queries.repartition("query_block").join(candidates, "size")
+    # One row for each pair of blocks, which meet by number: every pair can go to a task of its own.
+    meetings = queries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks.cast("long") - 1)))
+    pairs = meetings.repartition("query_block", "block").join(candidates, ["size", "block"])
     order = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
-    return (pairs.drop("query_block").mapInArrow(search, schema).withColumn("rank", F.row_number().over(order))
+    return (pairs.drop("query_block", "block").mapInArrow(search, schema).withColumn("rank", F.row_number().over(order))
             .filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
