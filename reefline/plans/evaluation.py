@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reefline.operators import metrics as M
+from reefline.operators.calibration import fit_temperatures
 from reefline.session import new_run_dir
 from reefline.sources.tables import read_table
 
@@ -218,3 +219,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: the four confusion counts at the calibrated threshold."""
     return M.confusion_cells(M.calibrate_and_report(_scores(spark, data_dir)))
+
+
+def calibrate_run_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: the temperature that makes a displayed 80% right about 80% of the time."""
+    return fit_temperatures(_samples(spark, data_dir))
