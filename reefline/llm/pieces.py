@@ -8,6 +8,7 @@ each text gathered from them.  The result equals encoding the whole texts.
 
 from __future__ import annotations
 
+import ctypes
 import json
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
@@ -30,11 +31,20 @@ _GATHER_PIECES = 20_000
 TEXT_BYTES = 1 << 22
 
 
+@lru_cache(maxsize=1)
+def _malloc_trim():
+    """The C library's function that returns freed memory to the system, where it has one."""
+    try:
+        return ctypes.CDLL(None).malloc_trim
+    except (AttributeError, OSError, TypeError):
+        return None
+
+
 def text_parts(rows: pa.RecordBatch | pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
     """``rows`` in parts whose ``texts`` have a bounded size.
 
-    Memory that Arrow keeps for later use is returned at the end: workers live on, and what
-    they hold adds up from one job to the next.
+    Memory that is kept for later use is returned at the end: workers live on, and what they
+    hold adds up from one job to the next.
     """
     total = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64))
     start = 0
@@ -45,6 +55,8 @@ def text_parts(rows: pa.RecordBatch | pa.Array, texts: pa.Array) -> Iterator[pa.
         yield rows.take(pa.array(np.arange(start, end)))
         start = end
     pa.default_memory_pool().release_unused()
+    if trim := _malloc_trim():
+        trim(0)
 
 
 class ByteLevelEncoder:
