@@ -107,3 +107,44 @@ def test_image_jobs_on_tables(spark, sf001):
             assert reasons[r.file_id] == "empty"
     jitter = P.color_jitter_images(spark, sf001).collect()
     assert all(0.8 <= r.brightness <= 1.2 and 0.8 <= r.contrast <= 1.2 for r in jitter)
+
+
+def test_resize_equals_full_weight_matrices():
+    """Also where a photo is much larger than the result, and where it is a single pixel."""
+    def weights(n, size):
+        scale = n / size
+        off = np.abs((np.arange(n) + 0.5 - (np.arange(size)[:, None] + 0.5) * scale) / max(scale, 1.0))
+        full = np.clip(1.0 - off, 0.0, None)
+        return full / full.sum(axis=1, keepdims=True)
+
+    rng = np.random.default_rng(3)
+    for height, width in [(1, 1), (17, 26), (40, 300), (611, 333)]:
+        img = rng.integers(0, 256, size=(height, width, 3), dtype=np.uint8)
+        across = np.einsum("ow,hwc->hoc", weights(width, 50), img)
+        down = np.einsum("oh,hwc->owc", weights(height, 60), img)
+        assert np.abs(imaging.resize(img, height, 50) - across).max() <= 0.5 + 1e-9
+        assert np.abs(imaging.resize(img, 60, width) - down).max() <= 0.5 + 1e-9
+
+
+def test_steps_on_bytes_equal_the_plain_formulas():
+    img = np.random.default_rng(4).integers(0, 256, size=(30, 20, 3), dtype=np.uint8)
+    values = img.astype(np.float64)
+    gray = (values @ imaging.GRAY_WEIGHTS).mean()
+    assert (imaging.adjust_brightness(img, 1.17) == np.clip(np.rint(values * 1.17), 0, 255)).all()
+    assert (imaging.adjust_contrast(img, 0.83) == np.clip(np.rint(0.83 * values + 0.17 * gray), 0, 255)).all()
+    assert imaging.to_tensor(img) == pytest.approx(imaging.to_tensor(img.astype(np.float32)))
+    assert (imaging.adjust_brightness(values, 1.17) == imaging.adjust_brightness(img, 1.17)).all()
+
+
+def test_tensors_leave_python_through_arrow(spark):
+    """Pandas would turn each of a tensor's 150,528 floats into an object."""
+    from reefline.operators import images as I
+    img = np.random.default_rng(5).integers(0, 256, size=(5, 4, 3), dtype=np.uint8)
+    rows = [(1, 5, 4, bytearray(img.tobytes())), (2, None, None, None)]
+    made = I.transform_images(spark.createDataFrame(rows, "file_id long, height int, width int, pixels binary"),
+                              ["resize", "tensor"], output="tensor", size=8)
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    assert all("tensor" not in line for line in plan.splitlines() if "MapInPandas" in line)
+    found = {r.file_id: r for r in made.collect()}
+    assert found[1].tensor == pytest.approx(imaging.to_tensor(imaging.resize(img, 8, 8)).reshape(-1).tolist())
+    assert (found[1].height, found[1].width, found[2].height, found[2].tensor) == (8, 8, None, None)
