@@ -161,3 +161,19 @@ def test_fused_normalization_equals_numpy_over_joined_parts(spark, sf001, built)
     assert all(r.n == len(fused) for r in got)
     assert [r.mean for r in got] == pytest.approx(fused.mean(axis=0).tolist(), rel=1e-9, abs=1e-12)
     assert [r.var for r in got] == pytest.approx(fused.var(axis=0).tolist(), rel=1e-7, abs=1e-12)
+
+
+def test_samples_are_dealt_by_number_before_decoding(spark, tmp_path):
+    """A photo's file is tiny beside its tensor, so tasks must not be merged by the size of the files."""
+    from reefline.operators.png import encode_png
+    from reefline.plans.training import attach_images
+    png = bytearray(encode_png(np.zeros((2, 2, 3), dtype=np.uint8)))
+    files = spark.createDataFrame([(f"/p/{i}.png", png) for i in range(400)], "path string, content binary")
+    rows = spark.createDataFrame([(i, f"/p/{i}.png", "Train", 0) for i in range(400)],
+                                 "file_id long, path string, split string, label int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = attach_images(spark, rows, files, str(tmp_path)).select("file_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(found) == 400 and len({r.task for r in found}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
