@@ -177,3 +177,21 @@ def test_samples_are_dealt_by_number_before_decoding(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(found) == 400 and len({r.task for r in found}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_photos_of_train_are_not_embedded_for_val(spark, tmp_path):
+    from reefline.plans.dataset import split_images
+    from reefline.plans.training import photo_embeddings
+    labels = spark.createDataFrame([(i, f"/p/{i}", 0) for i in range(200)], "file_id long, path string, label int")
+    rows = split_images(labels, counts={0: 200, 1: 2}).select("file_id", "split")
+    train = {r.file_id for r in rows.where("split = 'Train'").collect()}
+    pixels = [(i, None, 1, 1, bytearray([255 * (i in train)] * 3)) for i in range(200)]
+    spark.createDataFrame(pixels, "file_id long, decode_error string, height int, width int, pixels binary").write.parquet(f"{tmp_path}/photos")
+
+    def encoder(tensor):
+        if tensor.max() > 0:
+            raise ValueError("a photo of Train")
+        return np.zeros(128)
+
+    found = photo_embeddings(spark, f"{tmp_path}/photos", rows.where("split = 'Val'"), encoder).collect()
+    assert len(found) == 40 and {r.file_id for r in found}.isdisjoint(train)
