@@ -275,8 +275,10 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("halves").alias("halves")))
     near, left = near_pairs(docs, table_rows(classes), width)
     links = materialize(near.filter("linked").select("a", "b").unionByName(links_in_buckets(docs, left, width)))
-    more = materialize(links_within_reach(docs, near, connected_components(links), width))
-    groups = connected_components(links.unionByName(more))
+    groups = connected_components(links)
+    more = materialize(links_within_reach(docs, near, groups, width))
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more))
     found = materialize(classes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component")))
     component = F.coalesce("component", "doc_id")

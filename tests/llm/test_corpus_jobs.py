@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reefline.llm import chat_format, exact_duplicates, near_duplicates, pieces, pivot_search, source_mixing
+from reefline.llm import chat_format, components, exact_duplicates, near_duplicates, pieces, pivot_search, source_mixing
 from reefline.llm.components import connected_components
 
 DOCS = "doc_id long, text string, source string, size long, component_id int"  # with clashing names
@@ -31,6 +31,27 @@ COPIES = [(5, "a  b\tc"), (3, "a b c"), (3, "a b c"), (9, "a b c "), (4, None),
           (8, "x" * 200_000), (10, "x" * 199_999 + "y"), (None, "a b c"), (None, "alone")]
 
 
+def test_a_small_graph_takes_few_tasks(spark, monkeypatch):
+    tasks = []
+
+    def recorded(df, write=components.materialize):
+        tasks.append((done := write(df)).rdd.getNumPartitions())
+        return done
+
+    monkeypatch.setattr(components, "materialize", recorded)
+    settings = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = connected_components(spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {tuple(r) for r in found} == {(i, 0) for i in range(10)}
+    assert len(tasks) > 4 and set(tasks[1:]) == {1}
+
+
 @pytest.mark.parametrize("prime", [exact_duplicates.PRIME, 5])  # few fingerprints: all must be told apart
 def test_exact_duplicates(spark, prime):
     docs = documents(spark, [(i, text, None) for i, text in COPIES])
