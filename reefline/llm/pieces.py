@@ -29,6 +29,8 @@ _NO_SPACE = r"[^\s\v\x1c-\x1f\x{85}\p{Z}]"
 _GATHER_PIECES = 20_000
 #: Bytes of text a worker splits into words at a time, or one longer text.
 TEXT_BYTES = 1 << 22
+#: Bytes of text encoded at a time, or one longer text: its pieces and ids take about twenty times as much.
+ENCODED_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=1)
@@ -40,8 +42,9 @@ def _malloc_trim():
         return None
 
 
-def text_parts(rows: pa.RecordBatch | pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
-    """``rows`` in parts whose ``texts`` have a bounded size.
+def text_parts(rows: pa.RecordBatch | pa.Array, texts: pa.Array,
+               size: int | None = None) -> Iterator[pa.RecordBatch | pa.Array]:
+    """``rows`` in parts whose ``texts`` have a bounded size, ``TEXT_BYTES`` if none is given.
 
     Memory that is kept for later use is returned at the end: workers live on, and what they
     hold adds up from one job to the next.
@@ -50,7 +53,7 @@ def text_parts(rows: pa.RecordBatch | pa.Array, texts: pa.Array) -> Iterator[pa.
     start = 0
     while start < len(texts):
         before = total[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(total, before + TEXT_BYTES, "right")))
+        end = max(start + 1, int(np.searchsorted(total, before + (size or TEXT_BYTES), "right")))
         # A copy, as Arrow's string functions misread a slice that was cast.
         yield rows.take(pa.array(np.arange(start, end)))
         start = end
@@ -92,7 +95,7 @@ class ByteLevelEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers, in order."""
-        for part in text_parts(texts, texts):
+        for part in text_parts(texts, texts, ENCODED_BYTES):
             yield from self._encode_part(part)
 
     def _encode_part(self, texts: pa.Array) -> Iterator[np.ndarray]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from reefline.llm import packing, page_text, secret_scan, token_counts, toxicity
+from reefline.llm import packing, page_text, pieces, secret_scan, token_counts, toxicity
 from reefline.llm.pieces import ByteLevelEncoder
 
 DOCS = "doc_id long, text string, source string, n_tokens int, spans int"  # with clashing names
@@ -61,6 +61,19 @@ def test_packs_hold_every_token_once(spark, odd_docs):
     assert packing.pack_documents(docs.limit(0), path("byte_bpe_50k.json")).count() == 0
 
 
+def test_texts_are_encoded_a_little_at_a_time(monkeypatch):
+    encoder, sizes = pieces.ByteLevelEncoder(path("byte_bpe_50k.json")), []
+
+    def encoded(texts, encode=encoder._encode_part):
+        sizes.append(sum(map(len, texts.to_pylist())))
+        return encode(texts)
+
+    monkeypatch.setattr(encoder, "_encode_part", encoded)
+    ids = list(encoder.encode(pa.array(["word " * 60_000] * 8)))
+    assert sum(sizes) == 8 * 300_000 and max(sizes) <= 1 << 20
+    assert len({x.tobytes() for x in ids}) == 1 and len(ids) == 8
+
+
 def test_shortest_pack_first_keeps_counts():
     histogram = {60: 5, 40: 7, 30: 2, 3: 100}
     patterns = packing.shortest_pack_first(histogram, 100)
