@@ -12,11 +12,11 @@ lowest Val loss and stops after ``patience`` epochs without improvement.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -66,32 +66,46 @@ _PARTIAL_SCHEMA = T.StructType([
     T.StructField("g_b", T.DoubleType()), T.StructField("correct", T.LongType()),
     T.StructField("n", T.LongType()),
 ])
+_PARTIAL_TYPES = (pa.int32(), pa.bool_(), pa.float64(), pa.float64(), pa.list_(pa.float64()), pa.float64(), pa.int64(), pa.int64())
 
 
-def _partial_sums(batches, params: Mapping[int, tuple[np.ndarray, float]]):
-    """Per task and model: weighted loss, gradient, accuracy counts of Train and Val rows."""
+def _partial_sums(batches: Iterator[pa.RecordBatch],
+                  params: Mapping[int, tuple[np.ndarray, float]]) -> Iterator[pa.RecordBatch]:
+    """Per task and model: weighted loss, gradient, accuracy counts of Train and Val rows.
+
+    The inputs are used as they lie in Arrow; pandas would make an object of each row.
+    """
     acc = {}
-    for pdf in batches:
-        for (model, flag), rows in pdf.groupby(["model", "is_train"]):
+    for batch in batches:
+        models, train, labels, weights = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("model", "is_train", "y", "wt"))
+        inputs = batch.column("xs")
+        values, ends = inputs.flatten().to_numpy(zero_copy_only=False), np.cumsum(inputs.value_lengths().to_numpy())
+        for model in np.unique(models):
             if model not in params:  # stopped early
                 continue
             w, b = params[model]
-            x = np.stack([np.asarray(v, dtype=np.float64) for v in rows["xs"]])
-            y = rows["y"].to_numpy(dtype=np.float64)
-            wt = rows["wt"].to_numpy(dtype=np.float64)
-            z = x @ w + b
-            p = 1.0 / (1.0 + np.exp(-z))
-            nll = np.maximum(z, 0.0) - y * z + np.log1p(np.exp(-np.abs(z)))
-            r = wt * (p - y)
-            cur = acc.setdefault((model, flag), [0.0, 0.0, np.zeros(len(w)), 0.0, 0, 0])
-            cur[0] += wt.sum()
-            cur[1] += (wt * nll).sum()
-            cur[2] += r @ x
-            cur[3] += r.sum()
-            cur[4] += int(((z > 0).astype(np.float64) == y).sum())
-            cur[5] += len(rows)
-    rows = [(*key, v[0], v[1], v[2].tolist(), v[3], v[4], v[5]) for key, v in acc.items()]
-    yield pd.DataFrame(rows, columns=_PARTIAL_SCHEMA.fieldNames())
+            for flag in (False, True):
+                at = np.flatnonzero((models == model) & (train == flag))
+                if not len(at):
+                    continue
+                # Models may have inputs of different lengths, rows of one model have not.
+                x = (values.reshape(-1, len(w))[at] if len(values) == len(w) * len(models)
+                     else values[ends[at, None] - len(w) + np.arange(len(w))])
+                y, wt = labels[at], weights[at]
+                z = x @ w + b
+                p = 1.0 / (1.0 + np.exp(-z))
+                nll = np.maximum(z, 0.0) - y * z + np.log1p(np.exp(-np.abs(z)))
+                r = wt * (p - y)
+                cur = acc.setdefault((int(model), flag), [0.0, 0.0, np.zeros(len(w)), 0.0, 0, 0])
+                cur[0] += wt.sum()
+                cur[1] += (wt * nll).sum()
+                cur[2] += r @ x
+                cur[3] += r.sum()
+                cur[4] += int(((z > 0).astype(np.float64) == y).sum())
+                cur[5] += len(at)
+    rows = [(*key, *sums) for key, sums in acc.items()]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(_PARTIAL_TYPES)], _PARTIAL_SCHEMA.fieldNames())
 
 
 def _epoch_totals(prepared: DataFrame, params: Mapping[int, tuple[np.ndarray, float]]) -> dict[int, dict[bool, dict]]:
@@ -103,7 +117,7 @@ def _epoch_totals(prepared: DataFrame, params: Mapping[int, tuple[np.ndarray, fl
     data rows.
     """
     ensure_workers_import()
-    partials = prepared.mapInPandas(lambda it: _partial_sums(it, params), _PARTIAL_SCHEMA)
+    partials = prepared.mapInArrow(lambda it: _partial_sums(it, params), _PARTIAL_SCHEMA)
     out = {}
     for row in partials.collect():
         cur = out.setdefault(row["model"], {}).setdefault(row["is_train"], {

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -148,3 +150,18 @@ def test_tensors_leave_python_through_arrow(spark):
     found = {r.file_id: r for r in made.collect()}
     assert found[1].tensor == pytest.approx(imaging.to_tensor(imaging.resize(img, 8, 8)).reshape(-1).tolist())
     assert (found[1].height, found[1].width, found[2].height, found[2].tensor) == (8, 8, None, None)
+
+
+def test_grid_embedding_needs_little_beside_the_tensor():
+    tensor = imaging.to_tensor(np.random.default_rng(5).integers(0, 256, (224, 224, 3), dtype=np.uint8))
+    tracemalloc.start()
+    found = imaging.grid_embedding(tensor)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    gray = tensor.astype(np.float64).mean(axis=0)
+    slope = np.pad(np.abs(np.diff(gray, axis=1)), ((0, 0), (1, 0))) + np.pad(np.abs(np.diff(gray, axis=0)), ((1, 0), (0, 0)))
+    cells = tensor.astype(np.float64).reshape(3, 4, 56, 4, 56)
+    plain = [cells.mean(axis=(2, 4)).ravel(), cells.std(axis=(2, 4)).ravel(), slope.reshape(4, 56, 4, 56).mean(axis=(1, 3)).ravel()]
+    assert np.allclose(found[:112], np.concatenate(plain), atol=1e-4)
+    assert np.allclose(found[112:], np.histogram(gray, bins=16, range=(-2.2, 2.7))[0] / gray.size, atol=1e-3)
+    assert peak < tensor.nbytes  # what is more than a core's cache holds makes tasks wait for memory
