@@ -1,12 +1,16 @@
 """The main text of web pages, without navigation, adverts and other boilerplate.
 
 A page's markup mostly says what belongs to its article: text inside ``<article>``,
-or else ``<main>``, outside of menus, asides, forms, comments and the like.  That
-settles a page on its own.  On pages without such marks, the text that a site repeats
-from page to page is its boilerplate.  For those the token streams of a host's pages
-are indexed by their suffixes, cut at ``RUN_TOKENS`` tokens: equal entries from several
-distinct pages are a repeated run.  Spark's shuffle sorts the entries, so a host may
-have any number of pages.  Blocks covered by such runs are dropped, the others kept.
+or else ``<main>``, outside of menus, asides, forms, comments and the like.  What a site
+repeats from page to page is its boilerplate, too, and is found by an index of repeated
+runs.  Spark's shuffle sorts its entries, so a host may have any number of pages.
+
+- Within a marked article, a run is a whole box (``<div>`` or ``<section>``) of any length:
+  its tag with its attributes, then its words.  Boxes that a good part of the host's pages
+  repeat are notices and adverts, and are dropped.  Passages that articles share stay, as
+  do boxes that make up most of an article, which are then copies of it.
+- On pages without such marks, the suffixes of their token streams are indexed, cut at
+  ``RUN_TOKENS`` tokens.  Blocks covered by runs of several distinct pages are dropped.
 
 Character references are decoded, white space within a block becomes one space, and
 blocks are joined by an empty line.  A null or empty page has an empty text.  Repeated
@@ -16,12 +20,14 @@ own.  An empty table gives an empty result, and other columns are not read.
 
 from __future__ import annotations
 
+import bisect
+import hashlib
 import html
 import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefline.session import materialize
@@ -29,6 +35,8 @@ from reefline.session import materialize
 #: Length of the repeated runs that count as boilerplate, and how many distinct pages share them.
 RUN_TOKENS = 6
 RUN_PAGES = 3
+#: Part of a host's pages that repeat a box within their articles, if it is the site's own.
+BOX_SHARE = 0.25
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.DOTALL)
@@ -43,6 +51,8 @@ _SPACE = {"br", "td", "th", "hr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that never hold an article's own text.
 _CHROME = {"nav", "footer", "aside", "form", "head", "dialog", "menu"}
+#: Elements that sites put their notices in, also within articles.
+_BOXES = {"div", "section"}
 #: Words in class names, ids and roles that mark such elements, alone or with words for a container.
 _CHROME_WORDS = set(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
@@ -68,11 +78,21 @@ def _is_chrome(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def page_blocks(page: str) -> tuple[list[str], bool]:
-    """The blocks of a page's main text, and whether its markup settles them."""
+def _box_run(tag: str, texts: list[str]) -> int:
+    """A 64-bit hash of a box's tag and words."""
+    return int.from_bytes(hashlib.blake2b("\n".join([tag, *texts]).encode("utf-8", "replace"), digest_size=8).digest(),
+                          "little", signed=True)
+
+
+def page_blocks(page: str) -> tuple[list[str], bool, list[tuple[int, int, int]]]:
+    """The blocks of a page's main text, whether its markup tells them, and the boxes among them.
+
+    A box has the hash of its run, its first block and the one after its last.
+    """
     found: list[tuple[int, str]] = []  # how surely it belongs to the article: 2, 1 or 0
     parts: list[str] = []
-    open_: list[tuple[str, bool, int]] = []  # element, whether its text is left out, how sure
+    open_: list[tuple[str, bool, int, int, str]] = []  # element, whether left out, how sure, first block, attributes
+    boxes: list[tuple[int, int, str]] = []  # first block, the one after the last, tag
     chrome, sure, at = False, 0, 0
 
     def end_block() -> None:
@@ -82,6 +102,12 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
                 found.append((sure, text))
             parts.clear()
 
+    def end_elements(depth: int) -> None:
+        for name, _, level, first, attributes in open_[depth:]:
+            if name in _BOXES and level and first < len(found):
+                boxes.append((first, len(found), f"{name} {' '.join(attributes.split())}"))
+        del open_[depth:]
+
     while tag := _TAG.search(page, at):
         if not chrome and tag.start() > at:
             parts.append(page[at:tag.start()])
@@ -100,49 +126,82 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
             if tag[1]:
                 depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
                 if depth is not None:
-                    del open_[depth:]
+                    end_elements(depth)
             elif name == "p" or name in _VOID:  # a paragraph ends by itself
                 if name == "p" and _is_chrome(name, tag[3], sure == 2):
-                    open_.append((name, True, sure))
+                    open_.append((name, True, sure, len(found), ""))
                 elif open_ and open_[-1][0] == "p":
                     open_.pop()
             else:
                 open_.append((name, chrome or _is_chrome(name, tag[3], sure == 2),
-                              max(sure, {"article": 2, "main": 1}.get(name, 0))))
-            chrome, sure = open_[-1][1:] if open_ else (False, 0)
+                              max(sure, {"article": 2, "main": 1}.get(name, 0)), len(found), tag[3]))
+            chrome, sure = open_[-1][1:3] if open_ else (False, 0)
         elif tag[1] and open_ and open_[-1][0] == name:  # an inline element that was left out
             open_.pop()
-            chrome, sure = open_[-1][1:] if open_ else (False, 0)
+            chrome, sure = open_[-1][1:3] if open_ else (False, 0)
     if not chrome:
         parts.append(page[at:])
     end_block()
+    end_elements(0)
     best = max((s for s, _ in found), default=2)
     size = [sum(len(text) for s, text in found if s == level) for level in range(3)]
     if best == 2 and size[1] > size[2]:  # an article that the rest of <main> outweighs is a teaser in it
         best = 1
-    return [text for s, text in found if s >= best], best > 0
+    kept = [i for i, (s, _) in enumerate(found) if s >= best]
+    blocks = [found[i][1] for i in kept]
+    runs = []
+    for first, end, tag in boxes if best else ():
+        first, end = bisect.bisect_left(kept, first), bisect.bisect_left(kept, end)
+        if first < end:
+            runs.append((_box_run(tag, blocks[first:end]), first, end))
+    return blocks, best > 0, runs
+
+
+_PARSED = "page_id long, url string, blocks array<string>, marked boolean, boxes array<struct<run: long, first: int, end: int>>"
+_BOX_TYPE = pa.list_(pa.struct([("run", pa.int64()), ("first", pa.int32()), ("end", pa.int32())]))
 
 
 def _parsed(pages: DataFrame, settled: bool) -> DataFrame:
-    """``page_id, url, blocks`` of the pages that their markup settles, or of the others."""
+    """The blocks of pages in which no run can be repeated, or of all others."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             read = [page_blocks(page or "") for page in batch.column(2).to_pylist()]
-            rows = [i for i, (_, sure) in enumerate(read) if sure == settled]
+            rows = [i for i, (_, marked, boxes) in enumerate(read) if (marked and not boxes) == settled]
             kept = batch.take(pa.array(rows, pa.int64()))
+            boxes = [[dict(zip(("run", "first", "end"), box)) for box in read[i][2]] for i in rows]
             yield pa.RecordBatch.from_arrays(
-                [kept.column(0), kept.column(1), pa.array([read[i][0] for i in rows], pa.list_(pa.string()))],
-                ["page_id", "url", "blocks"])
+                [kept.column(0), kept.column(1), pa.array([read[i][0] for i in rows], pa.list_(pa.string())),
+                 pa.array([read[i][1] for i in rows], pa.bool_()), pa.array(boxes, _BOX_TYPE)],
+                ["page_id", "url", "blocks", "marked", "boxes"])
 
     selected = pages.select(pages["page_id"].cast("long"), pages["url"], pages["html"])
-    return selected.mapInArrow(parse, "page_id long, url string, blocks array<string>")
+    return selected.mapInArrow(parse, _PARSED)
+
+
+def _host() -> Column:
+    return F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit(""))
+
+
+def without_repeated_boxes(articles: DataFrame, pages: DataFrame) -> DataFrame:
+    """``articles`` (``page_id, url, blocks, boxes``) without the boxes that many of their hosts' ``pages`` repeat."""
+    named = articles.withColumn("host", _host()).withColumn("page", F.xxhash64("host", "blocks"))
+    runs = named.select("host", "page", F.explode("boxes.run").alias("run")).distinct()
+    sizes = pages.select(_host().alias("host"), "url").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("size"))
+    common = (runs.groupBy("host", "run").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= RUN_PAGES)
+              .join(sizes, "host").filter(F.col("pages") >= BOX_SHARE * F.col("size")))
+    repeated = runs.join(common, ["host", "run"]).groupBy("page").agg(F.collect_set("run").alias("runs"))
+    dropped = F.filter("boxes", lambda box: F.array_contains("runs", box["run"]))
+    others = F.filter("blocks", lambda _, i: ~F.exists("dropped", lambda box: (box["first"] <= i) & (i < box["end"])))
+    mostly = 2 * F.length(F.array_join("others", "")) >= F.length(F.array_join("blocks", ""))
+    return (named.join(repeated, "page", "left").withColumn("dropped", dropped)
+            .withColumn("others", F.when(F.col("runs").isNotNull(), others))
+            .select("page_id", "url", F.when(mostly, F.col("others")).otherwise(F.col("blocks")).alias("blocks")))
 
 
 def without_repeated_runs(pages: DataFrame) -> DataFrame:
     """``pages`` (``page_id, url, blocks``) without the blocks that their hosts repeat."""
-    host = F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit(""))
-    named = pages.withColumn("host", host).withColumn("page", F.xxhash64("host", "blocks"))
+    named = pages.withColumn("host", _host()).withColumn("page", F.xxhash64("host", "blocks"))
     tokens = F.split(F.array_join("blocks", " "), " ")
     streams = named.dropDuplicates(["page"]).select("host", "page", tokens.alias("tokens"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - RUN_TOKENS + 1, F.lit(1)))
@@ -179,8 +238,10 @@ def without_repeated_runs(pages: DataFrame) -> DataFrame:
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` of every page."""
-    unmarked = materialize(_parsed(pages, settled=False))
-    blocks = _parsed(pages, settled=True).unionByName(without_repeated_runs(unmarked))
+    open_ = materialize(_parsed(pages, settled=False))
+    blocks = (_parsed(pages, settled=True).select("page_id", "url", "blocks")
+              .unionByName(without_repeated_boxes(open_.filter("marked"), pages))
+              .unionByName(without_repeated_runs(open_.filter("not marked").select("page_id", "url", "blocks"))))
     text = F.array_join("blocks", "\n\n")
     return blocks.select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
 

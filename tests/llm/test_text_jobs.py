@@ -172,3 +172,19 @@ def test_short_entries_that_a_host_repeats(spark):
     found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["page_id"]: r["text"] for r in found} == {
         i: f"Text number {i} of this host\n\nOnly {i}" for i in range(4)} | {9: "Home\n\nElsewhere"}
+
+
+def test_boxes_that_a_host_repeats_within_articles(spark):
+    box, quote = "<div class='b7'><p>Read us</p><p>every week</p></div>", "<p>A passage that all of them quote in full</p>"
+    rows = [(i, f"http://a.org/{i}", f"<article><p>Story {i} is told only here once</p>{quote}{box}<div>Its end {i}</div></article>")
+            for i in range(4)]
+    rows += [(9, "http://b.org/", f"<article><p>Elsewhere</p>{box}</article>")]
+    # Copies of one article with other ends, and a box that only a few of many pages share.
+    rows += [(10 + i, f"http://c.org/{i}", f"<article><div>One long text in several versions</div><p>{i}</p></article>") for i in range(3)]
+    rows += [(20 + i, f"http://d.org/{i}", f"<article><p>Number {i} of a long series</p>{'<div>run me</div>' * (i < 3)}</article>")
+             for i in range(20)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {i: [f"Story {i} is told only here once", "A passage that all of them quote in full", f"Its end {i}"] for i in range(4)}
+    texts |= {9: ["Elsewhere", "Read us", "every week"]} | {10 + i: ["One long text in several versions", str(i)] for i in range(3)}
+    texts |= {20 + i: [f"Number {i} of a long series"] + ["run me"] * (i < 3) for i in range(20)}
+    assert {r["page_id"]: r["text"].split("\n\n") for r in found} == texts
